@@ -48,17 +48,22 @@ def next_load_id(store: Store, log_files: DataFrame) -> int:
 
 def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *,
                      strict: bool = False, load_id: int | None = None,
-                     on_step: Callable[[str], None] | None = None) -> int:
+                     on_step: Callable[[str, int], None] | None = None) -> int:
     """Load the waiting lines as one load; return its number.
 
     ``strict`` refuses the load (raising LoadRefused, writing nothing) when a
     line is malformed or has a bad value; otherwise such lines are quarantined.
     ``load_id`` fixes the load number (a stream maps each batch to one); when
     that load is already committed nothing is done.  ``on_step`` is called with
-    the name of each step once its rows are durably written.
+    the name of each step and the load number once the step's rows are durably
+    written (for progress reporting).
     """
-    step = on_step or (lambda name: None)
     n = load_id if load_id is not None else next_load_id(store, log_files)
+
+    def step(name: str) -> None:
+        if on_step is not None:
+            on_step(name, n)
+
     if store.is_committed(n):
         return n
     state = store.state(through=n - 1)

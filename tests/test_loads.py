@@ -172,7 +172,7 @@ def test_retry_after_stop_equals_clean_load(spark, data_dir, stop_after):
 
     retried = jobs.open_store_copy(spark, folder, "retried")
 
-    def stop(step):
+    def stop(step, load_id):
         if step == stop_after:
             raise Stop(step)
 
