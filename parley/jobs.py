@@ -233,7 +233,7 @@ def conflicting_duplicate_ids(spark, folder):
 
 
 def replayed_event_ids(spark, folder):
-    decoded = validate.decode_events(table(spark, folder, "log_lines"))
+    decoded = plan.judge_lines(_lines_with_files(spark, folder)).filter(F.col("reason") == "ok")
     return audit.replayed_event_ids(decoded, table(spark, folder, "messages"), table(spark, folder, "statuses"))
 
 
@@ -296,8 +296,8 @@ def report_diff_after_load(spark, folder):
 
 def report_from_logs(spark, folder):
     """All waiting lines as one load into an empty store, reported per site."""
-    lines = _lines_with_files(spark, folder)
-    decoded = validate.decode_events(lines, keep=landing.ARRIVAL_COLUMNS)
+    judged = plan.judge_lines(_lines_with_files(spark, folder))
+    decoded = judged.filter(F.col("reason") == "ok")
     msgs = dedup.dedup_kind(decoded, "message", landing.ARRIVAL_COLUMNS)
     stats = dedup.dedup_kind(decoded, "status", landing.ARRIVAL_COLUMNS)
     return metrics.site_summary(msgs, stats, presence.label(msgs, stats, 1))

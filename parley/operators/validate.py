@@ -29,6 +29,19 @@ from parley.session import apply_required_conf
 DECODED_COLUMNS = ("kind", "system_id", "from_id", "site_id", "status", "timestamp")
 
 
+def spread_narrow_input(lines: DataFrame) -> DataFrame:
+    """Lines spread over every core when they come in fewer partitions than cores.
+
+    Parsing is the expensive step, and a single small file or a gzip file is
+    read by one task.  Inputs that already arrive in many partitions (any large
+    input) are left as they are, so they are never shuffled here.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def judge(lines: DataFrame) -> DataFrame:
     """Add ``reason`` and the decoded event columns to a DataFrame with a ``value`` column.
 
@@ -39,7 +52,7 @@ def judge(lines: DataFrame) -> DataFrame:
     """
     apply_required_conf(lines.sparkSession)
     passthrough = [c for c in lines.columns]
-    parsed = lines.withColumn("_ev", E.parse_object(F.col("value")))
+    parsed = spread_narrow_input(lines).withColumn("_ev", E.parse_object(F.col("value")))
     members = parsed.select(
         *passthrough, "_ev",
         F.col("_ev.type").alias("_type"),
