@@ -305,16 +305,16 @@ def report_from_logs(spark, folder):
 
 # -- loads into a store -------------------------------------------------------------
 
-def open_store_copy(spark: SparkSession, folder: str, name: str) -> Store:
-    """A new store under the shared checkpoint folder holding the folder's stored tables."""
-    store = Store(spark, work_dir(spark, name))
+def open_store(spark: SparkSession, folder: str, name: str) -> Store:
+    """A store over the folder's stored tables, its new loads written under the shared
+    checkpoint folder; the folder itself is only read."""
     messages, statuses, chats = _store_tables(spark, folder)
-    store.import_tables(messages, statuses, chats, table(spark, folder, "log_files"))
-    return store
+    return Store.over(spark, work_dir(spark, name), messages, statuses, chats,
+                      table(spark, folder, "log_files"))
 
 
 def _load(spark, folder, name, **kwargs) -> Store:
-    store = open_store_copy(spark, folder, name)
+    store = open_store(spark, folder, name)
     incremental.load_incremental(store, table(spark, folder, "log_files"),
                                  table(spark, folder, "log_lines"), **kwargs)
     return store
@@ -335,7 +335,7 @@ def load_and_analyze(spark, folder):
 
 def label_unlabeled_stored(spark, folder):
     """A load of no lines: labels the stored messages left without one."""
-    store = open_store_copy(spark, folder, "label_unlabeled_stored")
+    store = open_store(spark, folder, "label_unlabeled_stored")
     log_files = table(spark, folder, "log_files")
     empty = spark.createDataFrame([], schemas.LOG_LINES)
     n = incremental.load_incremental(store, log_files, empty)
@@ -344,7 +344,7 @@ def label_unlabeled_stored(spark, folder):
 
 def strict_load(spark, folder):
     """Lines that make a strict load refuse the input (the store is left unchanged)."""
-    store = open_store_copy(spark, folder, "strict_load")
+    store = open_store(spark, folder, "strict_load")
     try:
         incremental.load_incremental(store, table(spark, folder, "log_files"),
                                      table(spark, folder, "log_lines"), strict=True)

@@ -14,6 +14,10 @@ part way and is run again replaces whatever it wrote before instead of adding to
 it.  Readers only see loads whose marker exists, and a load only reads earlier
 loads, so a stopped load is invisible and a retried one computes the same rows.
 One writer at a time is assumed.
+
+A store can also be opened over existing tables (``Store.over``): their loads
+count as committed and are read where they are, never rewritten, and new loads
+go under the store's root.
 """
 
 from __future__ import annotations
@@ -48,9 +52,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class Store:
     """A store rooted at ``root`` (any Hadoop file system path)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
+        self._base_loads: tuple[int, int | None] | None = None
+
+    @classmethod
+    def over(cls, spark: SparkSession, root: str, messages: DataFrame, statuses: DataFrame,
+             chats: DataFrame, files: DataFrame | None = None) -> "Store":
+        """A store whose earlier loads are the given tables (each with a load_id column).
+
+        The tables stay where they are and are only read; loads after them are
+        written under ``root``.  ``files`` is a registry of landed files, whose
+        rows with a load_id count as taken by that load.
+        """
+        base = {"messages": messages, "statuses": statuses, "chats": chats}
+        if files is not None:
+            base["files"] = files.filter(F.col("load_id").isNotNull())
+        return cls(spark, root, base)
+
+    def base_loads(self) -> tuple[int, int | None]:
+        """(greatest load_id, least load_id holding an unlabeled message) of the base tables.
+
+        Computed once per store object: one aggregate over the load_id columns and
+        one anti join of messages and labels.
+        """
+        if self._base_loads is None:
+            if not self.base:
+                self._base_loads = (0, None)
+            else:
+                ids = None
+                for df in self.base.values():
+                    part = df.select("load_id")
+                    ids = part if ids is None else ids.union(part)
+                last = ids.agg(F.max("load_id")).first()[0] or 0
+                labeled = self.base["chats"].select(F.col("message_id").alias("system_id"))
+                unlabeled_from = (self.base["messages"].join(labeled, "system_id", "left_anti")
+                                  .agg(F.min("load_id")).first()[0])
+                self._base_loads = (last, unlabeled_from)
+        return self._base_loads
 
     # -- paths -------------------------------------------------------------
     def table_path(self, table: str) -> str:
@@ -71,9 +112,15 @@ class Store:
         return self._read_all("_loads", LOADS)
 
     def committed(self) -> list[tuple[int, int | None]]:
-        """(load_id, unlabeled_from) of every committed load, in load order (one row per load)."""
+        """(load_id, unlabeled_from) of the committed loads, in load order (one row per load).
+
+        The base tables, if any, appear as one entry: their greatest load.
+        """
         rows = self.loads().select("load_id", "unlabeled_from").orderBy("load_id").collect()
-        return [(r.load_id, r.unlabeled_from) for r in rows]
+        own = [(r.load_id, r.unlabeled_from) for r in rows]
+        if self.base:
+            return [self.base_loads()] + own
+        return own
 
     def last_load_id(self) -> int:
         done = self.committed()
@@ -88,7 +135,10 @@ class Store:
         if through is None:
             through = self.last_load_id()
         schema = schemas.STORE_TABLES[table]
-        return self._read_all(table, schema).filter(F.col("load_id") <= F.lit(through))
+        rows = self._read_all(table, schema)
+        if table in self.base:
+            rows = self.base[table].select(*[f.name for f in schema.fields]).unionByName(rows)
+        return rows.filter(F.col("load_id") <= F.lit(through))
 
     def read_load(self, table: str, load_id: int) -> DataFrame:
         """The rows load ``load_id`` wrote to ``table``, committed or not (for the load itself)."""
@@ -132,6 +182,8 @@ class Store:
         marker.write.mode("overwrite").parquet(self.partition_path("_loads", load_id))
 
     def is_committed(self, load_id: int) -> bool:
+        if self.base and load_id <= self.base_loads()[0]:
+            return True
         return path_exists(self.spark, self.partition_path("_loads", load_id))
 
     # -- bringing in an existing store ----------------------------------------

@@ -149,7 +149,7 @@ def test_labels_are_final_across_loads(spark, scratch):
 
 def test_replay_adds_nothing(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    store = jobs.open_store_copy(spark, folder, "replay")
+    store = jobs.open_store(spark, folder, "replay")
     files, lines = jobs.table(spark, folder, "log_files"), jobs.table(spark, folder, "log_lines")
     first = incremental.load_incremental(store, files, lines)
     after_first = sorted(incremental.labeled_messages(store).collect())
@@ -167,10 +167,10 @@ class Stop(Exception):
 def test_retry_after_stop_equals_clean_load(spark, data_dir, stop_after):
     folder = os.path.join(data_dir, "sf0.001")
     files, lines = jobs.table(spark, folder, "log_files"), jobs.table(spark, folder, "log_lines")
-    clean = jobs.open_store_copy(spark, folder, "clean")
+    clean = jobs.open_store(spark, folder, "clean")
     n = incremental.load_incremental(clean, files, lines)
 
-    retried = jobs.open_store_copy(spark, folder, "retried")
+    retried = jobs.open_store(spark, folder, "retried")
 
     def stop(step, load_id):
         if step == stop_after:
