@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.operators import presence
@@ -16,28 +16,37 @@ from parley.operators.joins import bounded
 from parley.schemas import REASONS
 
 
-def _delivery_order() -> Window:
-    return Window.partitionBy("path").orderBy("landed_at", "file_id")
+def first_deliveries(log_files: DataFrame) -> DataFrame:
+    """Per path (exact text), its first delivery by (landed_at, file_id): path,
+    original_landed_at, original_file_id, original_load_id.
+
+    A minimum per path, aggregated partially, so a path delivered over and over
+    does not gather its deliveries in one task.
+    """
+    first = F.min(F.struct("landed_at", "file_id", "load_id")).alias("_first")
+    return (log_files.groupBy("path").agg(first)
+            .select("path", F.col("_first.landed_at").alias("original_landed_at"),
+                    F.col("_first.file_id").alias("original_file_id"),
+                    F.col("_first.load_id").alias("original_load_id")))
+
+
+def _with_first_delivery(log_files: DataFrame) -> DataFrame:
+    """Registry rows with their path's first delivery and ``redelivered`` (not the first)."""
+    return (log_files.join(bounded(first_deliveries(log_files)), "path")
+            .withColumn("redelivered", F.col("file_id") != F.col("original_file_id")))
 
 
 def redelivered_files(log_files: DataFrame) -> DataFrame:
     """Files delivered again under a path that landed before: file_id, path, landed_at,
     original_file_id, original_load_id (of the path's first delivery)."""
-    order = _delivery_order()
-    first = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (log_files
-            .withColumn("_n", F.row_number().over(order))
-            .withColumn("original_file_id", F.first("file_id").over(first))
-            .withColumn("original_load_id", F.first("load_id").over(first))
-            .filter(F.col("_n") > 1)
+    return (_with_first_delivery(log_files).filter(F.col("redelivered"))
             .select("file_id", "path", "landed_at", "original_file_id", "original_load_id"))
 
 
 def pending_log_files(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Files no load has taken: file_id, path, compression, landed_at, lines, redelivered."""
     sizes = log_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    marked = log_files.withColumn("redelivered", F.row_number().over(_delivery_order()) > 1)
-    return (marked.filter(F.col("load_id").isNull())
+    return (_with_first_delivery(log_files).filter(F.col("load_id").isNull())
             .join(sizes, "file_id", "left")
             .select("file_id", "path", "compression", "landed_at",
                     F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "redelivered"))

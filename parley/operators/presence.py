@@ -61,41 +61,69 @@ def label(candidates: DataFrame, statuses: DataFrame, load_id: int) -> DataFrame
                     chat_flag().alias("chat"), F.lit(load_id).cast("long").alias("load_id")))
 
 
-def asof_last_online(messages: DataFrame, statuses: DataFrame,
-                     bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Backward as-of join: per message, the site's latest online time at or before it.
+# Rows a (site, time bucket) may hold before the as-of join cuts it into slices,
+# and how many slices a crowded bucket is cut into.
+MAX_ROWS_PER_SLICE = 2_000_000
+SLICES_PER_CROWDED_BUCKET = 256
 
-    Output: system_id, site_id, timestamp, last_online (null when none).
 
-    Time is cut into buckets.  Within a (site, bucket) a running maximum over the
-    messages and online statuses sorted by time (statuses first on ties, so an
-    equal time counts) gives the latest online time so far in the bucket; the
-    latest online time of all earlier buckets is carried in from a per-(site,
-    bucket) table.  No task ever sorts more than one bucket of one site, so a
-    very large site spreads over many tasks.
+def _time_slices(rows: DataFrame, bucket_us: int, max_rows: int) -> DataFrame:
+    """Add ``bucket`` (fixed-width time bucket) and ``slice`` (a finer cut of crowded buckets).
+
+    A bucket of a site holding more than ``max_rows`` rows is cut into up to
+    SLICES_PER_CROWDED_BUCKET slices at approximate quantiles of time (one
+    partially aggregated sketch per crowded bucket).  Cuts depend on the time
+    only, so equal times share a slice and slices are ordered by time.
     """
-    bucket_us = bucket_seconds * 1_000_000
+    rows = rows.withColumn("_us", F.unix_micros("timestamp")) \
+        .withColumn("bucket", F.floor(F.col("_us") / F.lit(bucket_us)))
+    counts = rows.groupBy("site_id", "bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    crowded = bounded(counts.filter(F.col("_rows") > max_rows).select("site_id", "bucket"))
+    if crowded.limit(1).count() == 0:
+        return rows.withColumn("slice", F.lit(0)).drop("_us")
+    grid = F.array(*[F.lit(i / SLICES_PER_CROWDED_BUCKET) for i in range(1, SLICES_PER_CROWDED_BUCKET)])
+    cuts = (rows.join(crowded, ["site_id", "bucket"], "left_semi")
+            .groupBy("site_id", "bucket")
+            .agg(F.percentile_approx("_us", grid, 10_000).alias("_cuts")))
+    return (rows.join(bounded(cuts), ["site_id", "bucket"], "left")
+            .withColumn("slice", F.coalesce(
+                F.size(F.filter(F.col("_cuts"), lambda cut: cut <= F.col("_us"))), F.lit(0)))
+            .drop("_us", "_cuts"))
 
-    def bucketed(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_us)))
 
-    msgs = bucketed(messages.select("system_id", "site_id", "timestamp"))
-    online = bucketed(online_statuses(statuses).select("site_id", "timestamp"))
+def asof_last_online(messages: DataFrame, statuses: DataFrame,
+                     bucket_seconds: int = DAY_SECONDS,
+                     max_rows_per_slice: int = MAX_ROWS_PER_SLICE) -> DataFrame:
+    """Backward as-of join: per message, the site's latest online time at or before it.
 
-    per_bucket = online.groupBy("site_id", "bucket").agg(F.max("timestamp").alias("bucket_last"))
-    keys = msgs.select("site_id", "bucket").distinct().join(per_bucket, ["site_id", "bucket"], "full")
-    earlier = Window.partitionBy("site_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = keys.select("site_id", "bucket", F.max("bucket_last").over(earlier).alias("carried"))
+    Output: system_id, site_id, timestamp, last_online (null when none).
 
-    rows = msgs.select("system_id", "site_id", "bucket", "timestamp",
-                       F.lit(None).cast("timestamp").alias("online_ts"), F.lit(1).alias("side")) \
-        .unionByName(online.select(F.lit(None).cast("string").alias("system_id"), "site_id", "bucket",
-                                   "timestamp", F.col("timestamp").alias("online_ts"),
-                                   F.lit(0).alias("side")))
-    so_far = Window.partitionBy("site_id", "bucket").orderBy("timestamp", "side") \
+    Time is cut into slices: fixed-width buckets, with crowded buckets of a site
+    cut further at quantiles of time.  Within a (site, slice) a running maximum
+    over the messages and online statuses sorted by time (statuses first on
+    ties, so an equal time counts) gives the latest online time so far in the
+    slice; the latest online time of all earlier slices is carried in from a
+    per-(site, slice) table.  No task sorts more than one slice of one site, so
+    a very large site, or a burst within one bucket, spreads over many tasks.
+    """
+    bucket_us = bucket_seconds * 1_000_000
+    rows = (messages.select("system_id", "site_id", "timestamp",
+                            F.lit(None).cast("timestamp").alias("online_ts"), F.lit(1).alias("side"))
+            .unionByName(online_statuses(statuses).select(
+                F.lit(None).cast("string").alias("system_id"), "site_id", "timestamp",
+                F.col("timestamp").alias("online_ts"), F.lit(0).alias("side"))))
+    sliced = _time_slices(rows, bucket_us, max_rows_per_slice)
+
+    keys = ["site_id", "bucket", "slice"]
+    per_slice = sliced.groupBy(*keys).agg(F.max("online_ts").alias("slice_last"))
+    earlier = Window.partitionBy("site_id").orderBy("bucket", "slice") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(*keys, F.max("slice_last").over(earlier).alias("carried"))
+
+    so_far = Window.partitionBy(*keys).orderBy("timestamp", "side") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    within = (rows.withColumn("within", F.max("online_ts").over(so_far))
+    within = (sliced.withColumn("within", F.max("online_ts").over(so_far))
               .filter(F.col("side") == 1))
-    return (within.join(carry, ["site_id", "bucket"], "left")
+    return (within.join(carry, keys, "left")
             .select("system_id", "site_id", "timestamp",
                     F.greatest("within", "carried").alias("last_online")))

@@ -36,12 +36,14 @@ def test_approx_summary_matches_exact_counts(spark, data_dir):
         assert a.operators_estimate == row.operators and a.visitors_estimate == row.visitors
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 3600, 86_400, 10 ** 9])
-def test_asof_independent_of_bucket_width(spark, data_dir, bucket_seconds):
+@pytest.mark.parametrize("bucket_seconds,max_rows", [(1, 10 ** 9), (3600, 10 ** 9), (86_400, 50),
+                                                     (10 ** 9, 10 ** 9), (10 ** 9, 100)])
+def test_asof_independent_of_bucket_width_and_slicing(spark, data_dir, bucket_seconds, max_rows):
+    """Bucket width and the cutting of crowded buckets change the work split, not the result."""
     path = os.path.join(data_dir, "sf0.01")
     messages, statuses = jobs.table(spark, path, "messages"), jobs.table(spark, path, "statuses")
-    got = sorted(presence.asof_last_online(messages, statuses, bucket_seconds).collect())
-    want = sorted(presence.asof_last_online(messages, statuses).collect())
+    got = sorted(presence.asof_last_online(messages, statuses, bucket_seconds, max_rows).collect())
+    want = sorted(jobs.asof_last_online(spark, path).collect())
     assert got == want
 
 
