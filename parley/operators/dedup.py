@@ -40,14 +40,16 @@ def dedup_kind(decoded: DataFrame, kind: str, order: Sequence[str]) -> DataFrame
     return first_arrival(events, ["system_id"], order, [c for c in columns if c != "system_id"])
 
 
-def absent_from(batch: DataFrame, stored_ids: DataFrame, key: str = "system_id") -> DataFrame:
+def absent_from(batch: DataFrame, stored_ids: DataFrame, key: str = "system_id",
+                *, batch_materialized: bool = False) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not among ``stored_ids`` (exact comparison).
 
     The batch is usually far smaller than the store, so first the stored id
     column is semi-joined to the batch's ids -- broadcast when their count
     allows, which scans the store's id column without shuffling it -- and only
-    the few hits are anti-joined to the batch.
+    the few hits are anti-joined to the batch.  With ``batch_materialized`` the
+    batch is already a checkpoint and is only counted, not copied again.
     """
-    batch_ids = bounded(batch.select(key))
+    batch_ids = bounded(batch.select(key), derived=not batch_materialized)
     hits = stored_ids.select(F.col(key)).join(batch_ids, key, "left_semi")
     return batch.join(hits, key, "left_anti")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.operators import metrics
+from parley.operators.joins import materialize
 from parley.plans import load as plan
 from parley.sources.landing import landed_lines
 from parley.sources.store import Store
@@ -67,7 +68,7 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     if store.is_committed(n):
         return n
     state = store.state(through=n - 1)
-    files = waiting_files(store, log_files, log_lines)
+    files = materialize(waiting_files(store, log_files, log_lines))
     lines = log_lines.join(files.select("file_id"), "file_id", "left_semi")
     load = plan.plan_load(state, landed_lines(files, lines), n)
 

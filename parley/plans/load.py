@@ -67,11 +67,21 @@ class LoadPlan:
     load_id: int
     judged: DataFrame
     state: StoreState
+    _first: DataFrame | None = None
 
     @property
     def decoded(self) -> DataFrame:
         return self.judged.filter(F.col("reason") == "ok")
 
+    def first_events(self) -> DataFrame:
+        """First arrival per (kind, system_id) among the load's accepted lines, computed
+        once for both kinds and checkpointed."""
+        if self._first is None:
+            self._first = materialize(dedup.first_arrival(
+                self.decoded, ["kind", "system_id"], ARRIVAL_COLUMNS,
+                ["from_id", "site_id", "status", "timestamp"]))
+        return self._first
+
     def rejected(self) -> DataFrame:
         """Quarantine rows: file_id, line_no, path, value, reason, load_id."""
         return (self.judged.filter(F.col("reason") != "ok")
@@ -80,20 +90,22 @@ class LoadPlan:
 
     def first_messages(self) -> DataFrame:
         """First arrival per message id among the load's lines (the store is not consulted)."""
-        return dedup.dedup_kind(self.decoded, "message", ARRIVAL_COLUMNS)
+        return self.first_events().filter(F.col("kind") == "message").drop("kind", "status")
 
     def first_statuses(self) -> DataFrame:
-        return dedup.dedup_kind(self.decoded, "status", ARRIVAL_COLUMNS)
+        return self.first_events().filter(F.col("kind") == "status").drop("kind")
 
     def new_messages(self) -> DataFrame:
         """Messages the load adds: system_id, from_id, site_id, timestamp, load_id."""
-        fresh = dedup.absent_from(self.first_messages(), self.state.messages.select("system_id"))
+        fresh = dedup.absent_from(self.first_messages(), self.state.messages.select("system_id"),
+                                  batch_materialized=True)
         return fresh.select("system_id", "from_id", "site_id", "timestamp",
                             F.lit(self.load_id).cast("long").alias("load_id"))
 
     def new_statuses(self) -> DataFrame:
         """Statuses the load adds: system_id, from_id, site_id, status, timestamp, load_id."""
-        fresh = dedup.absent_from(self.first_statuses(), self.state.statuses.select("system_id"))
+        fresh = dedup.absent_from(self.first_statuses(), self.state.statuses.select("system_id"),
+                                  batch_materialized=True)
         return fresh.select("system_id", "from_id", "site_id", "status", "timestamp",
                             F.lit(self.load_id).cast("long").alias("load_id"))
 

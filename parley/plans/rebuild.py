@@ -84,5 +84,6 @@ def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> i
     markers = files.select(F.lit("load").alias("kind"), F.lit(None).cast("long").alias("unlabeled_from"),
                            F.current_timestamp().alias("committed_at"), "load_id")
     markers.write.mode("overwrite").partitionBy("load_id").parquet(store.table_path("_loads"))
+    store.refresh()
     return store.last_load_id()
 

@@ -31,14 +31,14 @@ def read_landing(spark: SparkSession, log_files_path: str, log_lines_path: str)
             read_table(spark, log_lines_path, schemas.LOG_LINES))
 
 
-def landed_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
+def landed_lines(log_files: DataFrame, log_lines: DataFrame, *, files_materialized: bool = False) -> DataFrame:
     """Every raw line with its file's path, compression and landed_at.
 
     The registry has one row per file, so it is broadcast when its size allows;
     the lines themselves are never shuffled here.
     """
     files = log_files.select("file_id", "path", "compression", "landed_at")
-    files = bounded(files, derived=False)
+    files = bounded(files, derived=False)  # a registry scan or a checkpoint: counting is cheap
     return log_lines.join(files, "file_id", "left")
 
 

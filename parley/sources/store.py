@@ -57,6 +57,7 @@ class Store:
         self.root = root.rstrip("/")
         self.base = dict(base or {})
         self._base_loads: tuple[int, int | None] | None = None
+        self._committed: list[tuple[int, int | None]] | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, root: str, messages: DataFrame, statuses: DataFrame,
@@ -73,10 +74,12 @@ class Store:
         return cls(spark, root, base)
 
     def base_loads(self) -> tuple[int, int | None]:
-        """(greatest load_id, least load_id holding an unlabeled message) of the base tables.
+        """(greatest load_id of the base tables, 0) -- computed once per store object.
 
-        Computed once per store object: one aggregate over the load_id columns and
-        one anti join of messages and labels.
+        The second value marks the base as possibly holding unlabeled messages in
+        any load: base tables are not partitioned by load, so there is nothing to
+        prune and they are anti-joined with their labels lazily, inside the job
+        that labels them.
         """
         if self._base_loads is None:
             if not self.base:
@@ -86,11 +89,7 @@ class Store:
                 for df in self.base.values():
                     part = df.select("load_id")
                     ids = part if ids is None else ids.union(part)
-                last = ids.agg(F.max("load_id")).first()[0] or 0
-                labeled = self.base["chats"].select(F.col("message_id").alias("system_id"))
-                unlabeled_from = (self.base["messages"].join(labeled, "system_id", "left_anti")
-                                  .agg(F.min("load_id")).first()[0])
-                self._base_loads = (last, unlabeled_from)
+                self._base_loads = (ids.agg(F.max("load_id")).first()[0] or 0, 0)
         return self._base_loads
 
     # -- paths -------------------------------------------------------------
@@ -116,8 +115,13 @@ class Store:
 
         The base tables, if any, appear as one entry: their greatest load.
         """
-        rows = self.loads().select("load_id", "unlabeled_from").orderBy("load_id").collect()
-        own = [(r.load_id, r.unlabeled_from) for r in rows]
+        if self._committed is None:
+            if path_exists(self.spark, self.table_path("_loads")):
+                rows = self.loads().select("load_id", "unlabeled_from").orderBy("load_id").collect()
+                self._committed = [(r.load_id, r.unlabeled_from) for r in rows]
+            else:
+                self._committed = []
+        own = list(self._committed)
         if self.base:
             return [self.base_loads()] + own
         return own
@@ -180,12 +184,17 @@ class Store:
             [(kind, unlabeled_from)], "kind string, unlabeled_from long"
         ).withColumn("committed_at", F.current_timestamp())
         marker.write.mode("overwrite").parquet(self.partition_path("_loads", load_id))
+        self._committed = None
 
     def is_committed(self, load_id: int) -> bool:
         if self.base and load_id <= self.base_loads()[0]:
             return True
         return path_exists(self.spark, self.partition_path("_loads", load_id))
 
+    def refresh(self) -> None:
+        """Forget the cached list of committed loads (after another writer committed)."""
+        self._committed = None
+
     # -- bringing in an existing store ----------------------------------------
     def import_tables(self, messages: DataFrame, statuses: DataFrame, chats: DataFrame,
                       files: DataFrame | None = None) -> None:
@@ -215,3 +224,4 @@ class Store:
                            F.lit(unlabeled_from).cast("long").alias("unlabeled_from"),
                            F.current_timestamp().alias("committed_at"), "load_id"))
         markers.write.mode("overwrite").partitionBy("load_id").parquet(self.table_path("_loads"))
+        self._committed = None
