@@ -64,7 +64,9 @@ def judge_line(value: str) -> dict:
         return {"reason": "malformed"}
     if not isinstance(event, dict):
         return {"reason": "malformed"}
-    get = lambda key: event.get(key, _ABSENT)
+    def get(key):
+        return event.get(key, _ABSENT)
+
     if any(get(k) is _ABSENT for k in ("type", "id", "from", "site_id")):
         return {"reason": "missing_key"}
     kind = "message" if event["type"] == "message" else "status"

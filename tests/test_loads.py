@@ -26,7 +26,8 @@ def event(kind, id_, sender, site, ts, status=None, **extra):
     return json.dumps(body)
 
 
-# The ten-event golden input (site "1"): type, sender, timestamp, status.
+# The ten-event golden input (site "1"): type, sender, timestamp, status.  All
+# events in this file are made up for the test.
 GOLDEN = [
     ("message", "visitor1", 7391, None), ("message", "visitor5", 4301, None),
     ("status", "operator2", 533, "offline"), ("message", "visitor3", 9570, None),

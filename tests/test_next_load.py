@@ -22,7 +22,9 @@ def _utc(value):
 
 class Model:
     def __init__(self, folder):
-        read = lambda name: pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+        def read(name):
+            return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+
         self.files = {f["file_id"]: f for f in read("log_files")}
         self.messages = read("messages")
         self.statuses = read("statuses")

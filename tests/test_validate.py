@@ -14,7 +14,8 @@ def _lines(spark, values):
                                  "file_id long, line_no long, value string")
 
 
-# Dirty lines and the reason each must get, first applicable rule winning.
+# Dirty lines and the reason each must get, first applicable rule winning.  The
+# lines are made up for the test, corrupted on purpose.
 DIRTY = [
     ('{"id":1,"type":"message","from":2,"site_id":7.9,"timestamp":1}', "ok"),
     ('{"id":"a","type":null,"from":"o","site_id":" 7 ","timestamp":1,"data":{"status":null}}', "ok"),
