@@ -143,8 +143,15 @@ def site_report(spark, folder):
 
 
 def analyze_stored(spark, folder):
-    """The report over the stored tables and stored labels, reading no log."""
-    return site_report(spark, folder)
+    """The report over the stored tables and stored labels, reading no log.
+
+    The report lines are written as text, in site order, to a new folder under
+    the shared checkpoint folder; the returned rows are the report.  No stored
+    table changes.
+    """
+    summary = site_summary(spark, folder)
+    incremental.write_report(summary, work_dir(spark, "analyze_stored"))
+    return metrics.site_report(summary)
 
 
 def emails_per_site(spark, folder):

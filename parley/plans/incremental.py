@@ -2,8 +2,9 @@
 
 ``load_incremental`` adds every waiting line to the store as load N, where N is
 one more than the greatest load number used so far.  It writes, in order, the
-quarantined lines, the files taken, the new messages and statuses, then the
-labels computed from the rows just written, and finally the commit marker.
+quarantined lines, the files taken, the new messages and statuses, the sites
+they bring, then the labels computed from the rows just written, and finally
+the commit marker.
 Each write replaces load N's partition, so running the load again after it
 stopped at any point ends exactly as one uninterrupted load would.
 """
@@ -87,9 +88,13 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     step("messages")
     store.write("statuses", n, load.new_statuses())
     step("statuses")
-    # Labels are computed from the rows as written, never from the lazily
-    # recomputed anti join (which would find them stored and come out empty).
-    labels = plan.new_labels(state, store.read_load("messages", n), store.read_load("statuses", n), n)
+    # Sites and labels are computed from the rows as written, never from the
+    # lazily recomputed anti join (which would find them stored and come out empty).
+    written_messages, written_statuses = store.read_load("messages", n), store.read_load("statuses", n)
+    sites = plan.new_sites(state, written_messages, written_statuses)
+    store.write("sites", n, sites.withColumn("load_id", F.lit(n).cast("long")))
+    step("sites")
+    labels = plan.new_labels(state, written_messages, written_statuses, n)
     store.write("chats", n, labels)
     step("chats")
     store.commit(n)

@@ -79,6 +79,10 @@ def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> i
         tables[name].write.mode("overwrite").partitionBy("load_id").parquet(store.table_path(name))
     stored_m = store.read_written("messages")
     stored_s = store.read_written("statuses")
+    # A site enters the store with the first load holding any of its events.
+    sites = (stored_m.select("site_id", "load_id").unionByName(stored_s.select("site_id", "load_id"))
+             .groupBy("site_id").agg(F.min("load_id").alias("load_id")))
+    sites.write.mode("overwrite").partitionBy("load_id").parquet(store.table_path("sites"))
     (labels_by_own_load(stored_m, stored_s).write.mode("overwrite").partitionBy("load_id")
      .parquet(store.table_path("chats")))
     markers = files.select(F.lit("load").alias("kind"), F.lit(None).cast("long").alias("unlabeled_from"),

@@ -42,6 +42,12 @@ CHATS = T.StructType([
     T.StructField("load_id", T.LongType()),
 ])
 
+# Sites a load brought into the store for the first time.
+SITES = T.StructType([
+    T.StructField("site_id", T.LongType()),
+    T.StructField("load_id", T.LongType()),
+])
+
 # Lines a load set aside, with the reason they cannot be events.
 QUARANTINE = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -59,6 +65,7 @@ STORE_TABLES = {
     "messages": MESSAGES,
     "statuses": STATUSES,
     "chats": CHATS,
+    "sites": SITES,
     "quarantine": QUARANTINE,
     "files": LOADED_FILES,
 }

@@ -5,6 +5,7 @@ Layout under the store's root folder::
     messages/load_id=N/part-*.parquet     events a load added
     statuses/load_id=N/...
     chats/load_id=N/...                   labels a load wrote
+    sites/load_id=N/...                   sites a load saw first
     quarantine/load_id=N/...              lines a load set aside, with the reason
     files/load_id=N/...                   landed files a load took in
     _loads/load_id=N/...                  commit marker, written last

@@ -181,7 +181,7 @@ def test_retry_after_stop_equals_clean_load(spark, data_dir, stop_after):
         incremental.load_incremental(retried, files, lines, on_step=stop)
     assert retried.last_load_id() == n - 1  # the stopped load is not visible
     assert incremental.load_incremental(retried, files, lines) == n
-    for table in ("messages", "statuses", "chats", "quarantine", "files"):
+    for table in ("messages", "statuses", "sites", "chats", "quarantine", "files"):
         assert sorted(retried.read(table).collect()) == sorted(clean.read(table).collect()), table
 
 
