@@ -253,7 +253,7 @@ def _next_load(spark, folder) -> plan.LoadPlan:
     last = plan.greatest_load_id(messages, statuses, chats, log_files)
     state = plan.StoreState(messages=messages, statuses=statuses, chats=chats, last_load_id=last)
     lines = landing.landed_lines(log_files, table(spark, folder, "log_lines"))
-    return plan.plan_load(state, lines, last + 1)
+    return plan.plan_load(state, lines, last + 1, log_files)
 
 
 def append_new_messages(spark, folder):

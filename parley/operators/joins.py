@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.session import ensure_checkpoint_dir
+from parley.session import ensure_checkpoint_dir, work_dir
 
 # Rows a side may have to be broadcast to every executor.  Sides here are narrow
 # (a key and one or two values), so this bounds a broadcast to tens of MB.
@@ -28,6 +28,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a large intermediate table as Parquet under the shared checkpoint folder and
+    read it back: columnar and compressed, it survives executor loss and cuts the lineage."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 

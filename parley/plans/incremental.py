@@ -71,7 +71,7 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     state = store.state(through=n - 1)
     files = materialize(waiting_files(store, log_files, log_lines))
     lines = log_lines.join(files.select("file_id"), "file_id", "left_semi")
-    load = plan.plan_load(state, landed_lines(files, lines), n)
+    load = plan.plan_load(state, landed_lines(files, lines), n, files)
 
     if strict:
         refused = (load.judged.filter(F.col("reason").isin(*REFUSED_REASONS))

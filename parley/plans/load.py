@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.operators import dedup, presence, validate
-from parley.operators.joins import materialize
+from parley.operators.joins import bounded, materialize, materialize_table
 from parley.sources.landing import ARRIVAL_COLUMNS
 
-JUDGED_COLUMNS = ("file_id", "line_no", "path", "landed_at", "reason", "kind", "system_id",
+JUDGED_COLUMNS = ("file_id", "line_no", "landed_at", "reason", "kind", "system_id",
                   "from_id", "site_id", "status", "timestamp", "value")
 
 
@@ -55,11 +55,17 @@ def greatest_load_id(*tables: DataFrame) -> int:
 
 
 def judge_lines(lines: DataFrame, keep_all_values: bool = False) -> DataFrame:
-    """Judged lines, checkpointed.  The raw text is kept only for rejected lines
-    unless ``keep_all_values``, so the checkpoint stays small."""
+    """Judged lines (file_id, line_no, landed_at, reason, the decoded columns and value),
+    written once as a Parquet table so that the lines are parsed a single time.
+
+    The raw text is kept only for rejected lines unless ``keep_all_values``, and
+    a file's path is not repeated on every line, so the table stays a small
+    fraction of the input.
+    """
     judged = validate.judge(lines)
     value = F.col("value") if keep_all_values else F.when(F.col("reason") != "ok", F.col("value"))
-    return materialize(judged.select(*[c for c in JUDGED_COLUMNS if c != "value"], value.alias("value")))
+    return materialize_table(judged.select(*[c for c in JUDGED_COLUMNS if c != "value"],
+                                           value.alias("value")), "judged-lines")
 
 
 @dataclass
@@ -67,6 +73,7 @@ class LoadPlan:
     load_id: int
     judged: DataFrame
     state: StoreState
+    files: DataFrame
     _first: DataFrame | None = None
 
     @property
@@ -77,14 +84,15 @@ class LoadPlan:
         """First arrival per (kind, system_id) among the load's accepted lines, computed
         once for both kinds and checkpointed."""
         if self._first is None:
-            self._first = materialize(dedup.first_arrival(
+            self._first = materialize_table(dedup.first_arrival(
                 self.decoded, ["kind", "system_id"], ARRIVAL_COLUMNS,
-                ["from_id", "site_id", "status", "timestamp"]))
+                ["from_id", "site_id", "status", "timestamp"]), "first-events")
         return self._first
 
     def rejected(self) -> DataFrame:
         """Quarantine rows: file_id, line_no, path, value, reason, load_id."""
-        return (self.judged.filter(F.col("reason") != "ok")
+        paths = bounded(self.files.select("file_id", "path"), derived=False)
+        return (self.judged.filter(F.col("reason") != "ok").join(paths, "file_id", "left")
                 .select("file_id", "line_no", "path", "value", "reason",
                         F.lit(self.load_id).cast("long").alias("load_id")))
 
@@ -110,9 +118,10 @@ class LoadPlan:
                             F.lit(self.load_id).cast("long").alias("load_id"))
 
 
-def plan_load(state: StoreState, lines: DataFrame, load_id: int) -> LoadPlan:
-    """Plan load ``load_id`` of ``lines`` (file_id, line_no, value, path, landed_at) onto ``state``."""
-    return LoadPlan(load_id=load_id, judged=judge_lines(lines), state=state)
+def plan_load(state: StoreState, lines: DataFrame, load_id: int, files: DataFrame) -> LoadPlan:
+    """Plan load ``load_id`` of ``lines`` (file_id, line_no, value, landed_at) onto ``state``;
+    ``files`` is the registry of the lines' files (file_id, path, ...)."""
+    return LoadPlan(load_id=load_id, judged=judge_lines(lines), state=state, files=files)
 
 
 def new_labels(state: StoreState, new_messages: DataFrame, new_statuses: DataFrame,

@@ -61,7 +61,7 @@ def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> i
     files = bounded(file_loads(log_files, log_lines))
     lines = log_lines.join(files, "file_id")
     judged = judge_lines(lines.withColumnRenamed("load_id", "_load"), keep_all_values=False)
-    judged = judged.join(files.select("file_id", "load_id"), "file_id")
+    judged = judged.join(files.select("file_id", "path", "load_id"), "file_id")
     decoded = judged.filter(F.col("reason") == "ok")
 
     msgs = dedup.first_arrival(decoded.filter(F.col("kind") == "message"), ["system_id"],
