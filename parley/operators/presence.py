@@ -56,7 +56,12 @@ def classify_messages(messages: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def label(candidates: DataFrame, statuses: DataFrame, load_id: int) -> DataFrame:
     """Labels for candidate messages: message_id, site_id, chat, load_id."""
-    return (with_first_online(candidates.select("system_id", "site_id", "timestamp"), statuses)
+    return label_with_first_online(candidates, first_online(statuses), load_id)
+
+
+def label_with_first_online(candidates: DataFrame, first: DataFrame, load_id: int) -> DataFrame:
+    """Labels for candidate messages given each site's first online time (site_id, first_online)."""
+    return (candidates.select("system_id", "site_id", "timestamp").join(bounded(first), "site_id", "left")
             .select(F.col("system_id").alias("message_id"), "site_id",
                     chat_flag().alias("chat"), F.lit(load_id).cast("long").alias("load_id")))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from parley.operators import metrics
 from parley.operators.joins import materialize
 from parley.plans import load as plan
+from parley.plans import site_stats
 from parley.sources.landing import landed_lines
 from parley.sources.store import Store
 
@@ -94,9 +95,14 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     sites = plan.new_sites(state, written_messages, written_statuses)
     store.write("sites", n, sites.withColumn("load_id", F.lit(n).cast("long")))
     step("sites")
-    labels = plan.new_labels(state, written_messages, written_statuses, n)
+    before = site_stats.first_online_from_stats(store.stats(n - 1))
+    labels = plan.new_labels(state, written_messages, written_statuses, n, first_online_before=before)
     store.write("chats", n, labels)
     step("chats")
+    stats = site_stats.load_stats(written_messages, written_statuses, store.read_load("chats", n),
+                                  state.messages, state.statuses)
+    store.write("site_stats", n, stats)
+    step("site_stats")
     store.commit(n)
     step("commit")
     return n
@@ -111,7 +117,12 @@ def labeled_messages(store: Store) -> DataFrame:
 
 
 def store_summary(store: Store) -> DataFrame:
-    """site_summary over the committed store."""
+    """site_summary over the committed store, summed from the per-load site figures."""
+    return site_stats.summary_from_stats(store.stats())
+
+
+def store_summary_recomputed(store: Store) -> DataFrame:
+    """site_summary over the committed store, recomputed from its event and label tables."""
     return metrics.site_summary(store.read("messages"), store.read("statuses"), store.read("chats"))
 
 

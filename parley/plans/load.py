@@ -125,17 +125,24 @@ def plan_load(state: StoreState, lines: DataFrame, load_id: int, files: DataFram
 
 
 def new_labels(state: StoreState, new_messages: DataFrame, new_statuses: DataFrame,
-               load_id: int) -> DataFrame:
+               load_id: int, first_online_before: DataFrame | None = None) -> DataFrame:
     """Labels written by load ``load_id``: message_id, site_id, chat, load_id.
 
     Candidates are the stored messages without a label plus the new messages;
-    the known statuses are the stored ones plus the new ones.
+    the known statuses are the stored ones plus the new ones.  When the stored
+    statuses' first online time per site is at hand (``first_online_before``:
+    site_id, first_online), the stored statuses are not read again.
     """
     cols = ["system_id", "site_id", "timestamp"]
     candidates = state.unlabeled_messages().select(*cols).unionByName(new_messages.select(*cols))
-    known = (state.statuses.select("site_id", "status", "timestamp")
-             .unionByName(new_statuses.select("site_id", "status", "timestamp")))
-    return presence.label(candidates, known, load_id)
+    if first_online_before is None:
+        known = (state.statuses.select("site_id", "status", "timestamp")
+                 .unionByName(new_statuses.select("site_id", "status", "timestamp")))
+        return presence.label(candidates, known, load_id)
+    first = (first_online_before.select("site_id", "first_online")
+             .unionByName(presence.first_online(new_statuses))
+             .groupBy("site_id").agg(F.min("first_online").alias("first_online")))
+    return presence.label_with_first_online(candidates, first, load_id)
 
 
 def new_sites(state: StoreState, new_messages: DataFrame, new_statuses: DataFrame) -> DataFrame:

@@ -56,6 +56,32 @@ def labels_by_own_load(messages: DataFrame, statuses: DataFrame) -> DataFrame:
                     "load_id"))
 
 
+def stats_by_load(messages: DataFrame, statuses: DataFrame, chats: DataFrame) -> DataFrame:
+    """site_stats rows of every load at once: per (site, load), the events and labels it
+    stored, its least online time, and the senders whose first event it stored."""
+    keys = ["site_id", "load_id"]
+
+    def first_seen(events: DataFrame, name: str) -> DataFrame:
+        return (events.groupBy("site_id", "from_id").agg(F.min("load_id").alias("load_id"))
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
+
+    parts = [
+        messages.select(*keys).unionByName(statuses.select(*keys)).groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("events")),
+        chats.groupBy(*keys).agg(F.count_if(F.col("chat")).alias("chats"),
+                                 F.count_if(~F.col("chat")).alias("emails")),
+        statuses.filter(F.col("status")).groupBy(*keys).agg(F.min("timestamp").alias("first_online")),
+        first_seen(statuses, "new_operators"),
+        first_seen(messages, "new_visitors"),
+    ]
+    joined = parts[0]
+    for part in parts[1:]:
+        joined = joined.join(part, keys, "full")
+    counts = ("events", "chats", "emails", "new_operators", "new_visitors")
+    return joined.select("site_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+                         "first_online", "load_id")
+
+
 def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> int:
     """Write a new store from the landed files, load k being the k-th file; return the last load."""
     files = bounded(file_loads(log_files, log_lines))
@@ -85,6 +111,8 @@ def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> i
     sites.write.mode("overwrite").partitionBy("load_id").parquet(store.table_path("sites"))
     (labels_by_own_load(stored_m, stored_s).write.mode("overwrite").partitionBy("load_id")
      .parquet(store.table_path("chats")))
+    stats_by_load(stored_m, stored_s, store.read_written("chats")).write.mode("overwrite") \
+        .partitionBy("load_id").parquet(store.table_path("site_stats"))
     markers = files.select(F.lit("load").alias("kind"), F.lit(None).cast("long").alias("unlabeled_from"),
                            F.current_timestamp().alias("committed_at"), "load_id")
     markers.write.mode("overwrite").partitionBy("load_id").parquet(store.table_path("_loads"))

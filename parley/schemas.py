@@ -48,6 +48,18 @@ SITES = T.StructType([
     T.StructField("load_id", T.LongType()),
 ])
 
+# Per-site figures of one load (see parley.plans.site_stats).
+SITE_STATS = T.StructType([
+    T.StructField("site_id", T.LongType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("chats", T.LongType()),
+    T.StructField("emails", T.LongType()),
+    T.StructField("new_operators", T.LongType()),
+    T.StructField("new_visitors", T.LongType()),
+    T.StructField("first_online", T.TimestampType()),
+    T.StructField("load_id", T.LongType()),
+])
+
 # Lines a load set aside, with the reason they cannot be events.
 QUARANTINE = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -66,6 +78,7 @@ STORE_TABLES = {
     "statuses": STATUSES,
     "chats": CHATS,
     "sites": SITES,
+    "site_stats": SITE_STATS,
     "quarantine": QUARANTINE,
     "files": LOADED_FILES,
 }

@@ -6,6 +6,7 @@ Layout under the store's root folder::
     statuses/load_id=N/...
     chats/load_id=N/...                   labels a load wrote
     sites/load_id=N/...                   sites a load saw first
+    site_stats/load_id=N/...              per-site figures of a load (report, first online)
     quarantine/load_id=N/...              lines a load set aside, with the reason
     files/load_id=N/...                   landed files a load took in
     _loads/load_id=N/...                  commit marker, written last
@@ -150,6 +151,20 @@ class Store:
         schema = schemas.STORE_TABLES[table]
         return self._read_all(table, schema).filter(F.col("load_id") == F.lit(load_id))
 
+    def stats(self, through: int | None = None) -> DataFrame:
+        """site_stats rows of the committed loads up to ``through``.
+
+        For a store opened over existing tables, their figures are computed once
+        and kept as the stats of their last load.
+        """
+        if self.base:
+            last, _ = self.base_loads()
+            if not path_exists(self.spark, self.partition_path("site_stats", last)):
+                from parley.plans.site_stats import full_stats
+                stats = full_stats(self.base["messages"], self.base["statuses"], self.base["chats"])
+                self.write("site_stats", last, stats)
+        return self.read("site_stats", through)
+
     def read_written(self, table: str) -> DataFrame:
         """Every row written to ``table``, committed or not (for the writer itself)."""
         return self._read_all(table, schemas.STORE_TABLES[table])
@@ -220,6 +235,10 @@ class Store:
         labeled = chats.select(F.col("message_id").alias("system_id"))
         unlabeled_from = (messages.join(labeled, "system_id", "left_anti")
                           .agg(F.min("load_id")).first()[0])
+        from parley.plans.site_stats import full_stats
+        last = load_ids.agg(F.max("load_id")).first()[0]
+        if last is not None:
+            self.write("site_stats", last, full_stats(messages, statuses, chats))
         markers = (load_ids.distinct()
                    .select(F.lit("import").alias("kind"),
                            F.lit(unlabeled_from).cast("long").alias("unlabeled_from"),

@@ -160,6 +160,17 @@ def test_replay_adds_nothing(spark, data_dir):
     assert all(r.chat is not None for r in after_first)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_summed_site_figures_equal_recomputed_summary(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    store = jobs.open_store(spark, path, "figures")
+    assert sorted(incremental.store_summary(store).collect()) == \
+        sorted(incremental.store_summary_recomputed(store).collect())
+    incremental.load_incremental(store, jobs.table(spark, path, "log_files"), jobs.table(spark, path, "log_lines"))
+    assert sorted(incremental.store_summary(store).collect()) == \
+        sorted(incremental.store_summary_recomputed(store).collect())
+
+
 class Stop(Exception):
     pass
 
@@ -244,3 +255,20 @@ def test_load_from_files_equals_load_from_table(spark, scratch):
     incremental.load_incremental(a, files, lines)
     incremental.load_incremental(b, registry, from_files)
     assert report(a) == report(b)
+
+
+def test_report_text_in_site_order_across_files(spark, data_dir, scratch):
+    path = os.path.join(data_dir, "sf0.1")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        incremental.write_report(jobs.site_summary(spark, path), scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    parts = sorted(n for n in os.listdir(scratch) if n.startswith("part-"))
+    lines = []
+    for name in parts:
+        with open(os.path.join(scratch, name), encoding="utf-8") as part:
+            lines += part.read().splitlines()
+    assert lines == [r.value for r in jobs.site_report(spark, path).collect()]
+    sites = [int(line.split(",")[0]) for line in lines]
+    assert sites == sorted(sites) and len(sites) == len(set(sites))
