@@ -182,6 +182,10 @@ def site_summary_between(spark, folder):
     return metrics.site_summary_between(*_store_tables(spark, folder), PERIOD_START, PERIOD_END)
 
 
+def hourly_site_activity(spark, folder):
+    return metrics.hourly_site_activity(*_store_tables(spark, folder))
+
+
 def visitor_activity(spark, folder):
     return metrics.visitor_activity(table(spark, folder, "messages"), table(spark, folder, "chats"))
 

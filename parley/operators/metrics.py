@@ -163,3 +163,24 @@ def approx_site_summary(messages: DataFrame, statuses: DataFrame, chats: DataFra
             .select("site_id", *_zero("emails", "chats"),
                     F.coalesce("operators_estimate", F.lit(0.0)).alias("operators_estimate"),
                     F.coalesce("visitors_estimate", F.lit(0.0)).alias("visitors_estimate")))
+
+
+def hourly_site_activity(messages: DataFrame, statuses: DataFrame, chats: DataFrame) -> DataFrame:
+    """Per site and UTC hour: messages, chats, emails (stored labels), distinct visitors,
+    statuses and online statuses -- when visitors write and whether operators are there.
+
+    hour is the start of the hour.  One row per (site, hour) with a stored event.
+    """
+    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    labels = chats.select(F.col("message_id").alias("system_id"), "chat")
+    m = (messages.select("system_id", "site_id", "from_id", hour).join(labels, "system_id", "left")
+         .groupBy("site_id", "hour").agg(
+             F.count(F.lit(1)).alias("messages"),
+             F.count_if(F.col("chat")).alias("chats"),
+             F.count_if(~F.col("chat")).alias("emails"),
+             F.count_distinct("from_id").alias("visitors")))
+    s = (statuses.select("site_id", "status", hour).groupBy("site_id", "hour").agg(
+        F.count(F.lit(1)).alias("statuses"), F.count_if(F.col("status")).alias("online_statuses")))
+    return (m.join(s, ["site_id", "hour"], "full")
+            .select("site_id", "hour", *_zero("messages", "chats", "emails", "visitors", "statuses",
+                                                "online_statuses")))

@@ -95,7 +95,7 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     sites = plan.new_sites(state, written_messages, written_statuses)
     store.write("sites", n, sites.withColumn("load_id", F.lit(n).cast("long")))
     step("sites")
-    before = site_stats.first_online_from_stats(store.stats(n - 1))
+    before = store.first_online(n - 1)
     labels = plan.new_labels(state, written_messages, written_statuses, n, first_online_before=before)
     store.write("chats", n, labels)
     step("chats")

@@ -29,8 +29,12 @@ COUNT_COLUMNS = ("events", "chats", "emails", "new_operators", "new_visitors")
 
 
 def _new_senders(batch: DataFrame, stored: DataFrame, name: str) -> DataFrame:
-    """site_id and the number of (site_id, from_id) pairs of ``batch`` absent from ``stored``."""
-    pairs = bounded(batch.select("site_id", "from_id").distinct())
+    """site_id and the number of (site_id, from_id) pairs of ``batch`` absent from ``stored``.
+
+    ``batch`` is a load's rows as written, cheap to read twice, so its pairs are
+    counted directly rather than checkpointed before the size check.
+    """
+    pairs = bounded(batch.select("site_id", "from_id").distinct(), derived=False)
     seen = stored.select("site_id", "from_id").join(pairs, ["site_id", "from_id"], "left_semi")
     return (pairs.join(seen, ["site_id", "from_id"], "left_anti")
             .groupBy("site_id").agg(F.count(F.lit(1)).alias(name)))

@@ -165,6 +165,19 @@ WITH ranked AS (
   FROM log_files)
 SELECT file_id, path, landed_at, original_file_id, original_load_id FROM ranked WHERE n > 1"""
 
+HOURLY_SITE_ACTIVITY = """
+WITH m AS (SELECT m.site_id, date_trunc('hour', m.timestamp) AS hour, count(*) AS messages,
+                  count(*) FILTER (WHERE c.chat) AS chats, count(*) FILTER (WHERE NOT c.chat) AS emails,
+                  count(DISTINCT m.from_id) AS visitors
+           FROM messages m LEFT JOIN chats c ON c.message_id = m.system_id GROUP BY ALL),
+s AS (SELECT site_id, date_trunc('hour', timestamp) AS hour, count(*) AS statuses,
+             count(*) FILTER (WHERE status) AS online_statuses FROM statuses GROUP BY ALL)
+SELECT coalesce(m.site_id, s.site_id) AS site_id, coalesce(m.hour, s.hour) AS hour,
+       coalesce(messages, 0) AS messages, coalesce(chats, 0) AS chats, coalesce(emails, 0) AS emails,
+       coalesce(visitors, 0) AS visitors, coalesce(statuses, 0) AS statuses,
+       coalesce(online_statuses, 0) AS online_statuses
+FROM m FULL JOIN s ON m.site_id = s.site_id AND m.hour = s.hour"""
+
 REFERENCE_SQL: dict[str, str] = {
     "site_summary": SITE_SUMMARY,
     "site_report": SITE_REPORT,
@@ -190,4 +203,5 @@ REFERENCE_SQL: dict[str, str] = {
     "load_history": LOAD_HISTORY,
     "pending_log_files": PENDING_LOG_FILES,
     "redelivered_files": REDELIVERED_FILES,
+    "hourly_site_activity": HOURLY_SITE_ACTIVITY,
 }

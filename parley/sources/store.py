@@ -165,6 +165,26 @@ class Store:
                 self.write("site_stats", last, stats)
         return self.read("site_stats", through)
 
+    def first_online(self, through: int) -> DataFrame:
+        """site_id, first_online over the statuses of the committed loads up to ``through``.
+
+        Read from the per-load site figures; while a base store has no figures
+        yet, its part is the least online time of its statuses instead (no full
+        figures are computed just for this).
+        """
+        from parley.operators.presence import first_online
+        from parley.plans.site_stats import first_online_from_stats
+        if not self.base:
+            return first_online_from_stats(self.stats(through))
+        last, _ = self.base_loads()
+        if path_exists(self.spark, self.partition_path("site_stats", last)):
+            return first_online_from_stats(self.stats(through))
+        own = self._read_all("site_stats", schemas.SITE_STATS).filter(
+            (F.col("load_id") > F.lit(last)) & (F.col("load_id") <= F.lit(through)))
+        both = (first_online(self.base["statuses"].filter(F.col("load_id") <= F.lit(through)))
+                .unionByName(first_online_from_stats(own)))
+        return both.groupBy("site_id").agg(F.min("first_online").alias("first_online"))
+
     def read_written(self, table: str) -> DataFrame:
         """Every row written to ``table``, committed or not (for the writer itself)."""
         return self._read_all(table, schemas.STORE_TABLES[table])

@@ -12,7 +12,7 @@ PURE_JOBS = [
     "first_online_per_site", "asof_last_online", "classify_messages", "label_drift_audit",
     "unlabeled_messages", "sites_never_online", "site_summary", "site_report", "emails_per_site",
     "chats_per_site", "operators_per_site", "visitors_per_site", "site_dimension", "site_summary_by_load",
-    "site_summary_between", "visitor_activity", "operator_activity", "approx_visitors_per_site",
+    "site_summary_between", "visitor_activity", "hourly_site_activity", "operator_activity", "approx_visitors_per_site",
     "approx_operators_per_site", "approx_site_summary", "shared_id_kinds", "store_integrity_check",
     "load_history", "pending_log_files", "redelivered_files", "rejected_reason_counts",
     "per_file_event_counts", "conflicting_duplicate_ids", "replayed_event_ids", "append_new_messages",
