@@ -193,9 +193,12 @@ def load_history(log_files: DataFrame, messages: DataFrame, statuses: DataFrame,
 def label_drift_audit(messages: DataFrame, statuses: DataFrame, chats: DataFrame) -> DataFrame:
     """Stored labels the rule would now decide otherwise: message_id, site_id, timestamp,
     label_load_id, stored_chat, first_online."""
-    msgs = messages.select(F.col("system_id").alias("message_id"), "timestamp")
+    msgs = messages.select(F.col("system_id").alias("message_id"), "timestamp",
+                           F.col("site_id").alias("_message_site"))
     labeled = chats.join(msgs, "message_id")
-    with_first = labeled.join(bounded(presence.first_online(statuses)), "site_id", "left")
+    # The rule decides by the message's own site.
+    first = presence.first_online(statuses).withColumnRenamed("site_id", "_message_site")
+    with_first = labeled.join(bounded(first), "_message_site", "left")
     now = presence.chat_flag()
     return (with_first.filter(F.col("chat") != now)
             .select("message_id", "site_id", "timestamp", F.col("load_id").alias("label_load_id"),

@@ -55,7 +55,7 @@ WITH first AS (SELECT site_id, min(timestamp) AS first_online FROM statuses WHER
 SELECT c.message_id, c.site_id, m.timestamp, c.load_id AS label_load_id, c.chat AS stored_chat,
        f.first_online
 FROM chats c JOIN messages m ON m.system_id = c.message_id
-LEFT JOIN first f ON f.site_id = c.site_id
+LEFT JOIN first f ON f.site_id = m.site_id
 WHERE c.chat <> coalesce(f.first_online <= m.timestamp, false)"""
 
 UNLABELED_MESSAGES = """

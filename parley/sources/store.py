@@ -220,7 +220,10 @@ class Store:
             [(kind, unlabeled_from)], "kind string, unlabeled_from long"
         ).withColumn("committed_at", F.current_timestamp())
         marker.write.mode("overwrite").parquet(self.partition_path("_loads", load_id))
-        self._committed = None
+        if self._committed is not None and all(n < load_id for n, _ in self._committed):
+            self._committed.append((load_id, unlabeled_from))
+        else:
+            self._committed = None
 
     def is_committed(self, load_id: int) -> bool:
         if self.base and load_id <= self.base_loads()[0]:
