@@ -272,3 +272,37 @@ def test_report_text_in_site_order_across_files(spark, data_dir, scratch):
     assert lines == [r.value for r in jobs.site_report(spark, path).collect()]
     sites = [int(line.split(",")[0]) for line in lines]
     assert sites == sorted(sites) and len(sites) == len(set(sites))
+
+
+def test_empty_message_only_and_status_only_files(spark, scratch):
+    store = Store(spark, scratch)
+    landing = Landing(spark)
+    landing.add([])
+    assert load(store, landing) == 1
+    assert report(store) == []
+    landing.add(['{"id":"m1","type":"message","from":"v1","site_id":"3","timestamp":20}'])
+    assert load(store, landing) == 2
+    landing.add(['{"id":"s1","type":"status","from":"o1","site_id":"3","timestamp":10,"data":{"status":"online"}}',
+                 '{"id":"s2","type":"status","from":"o2","site_id":"4","timestamp":10,"data":{"status":"offline"}}'])
+    assert load(store, landing) == 3
+    # The message was labeled by load 2, before the earlier online status arrived.
+    assert report(store) == ["3,messages=0,emails=1,operators=1,visitors=1",
+                             "4,messages=0,emails=0,operators=1,visitors=0"]
+    messages = store.read("messages").count()
+    labels = store.read("chats").groupBy().agg({"chat": "count"}).first()[0]
+    assert messages == labels == 1
+
+
+def test_result_independent_of_partitioning(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    results = []
+    for shuffle, split in (("8", "134217728"), ("3", "65536")):
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            results.append((sorted(jobs.load_incremental(spark, path).collect()),
+                            sorted(jobs.report_from_logs(spark, path).collect())))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert results[0] == results[1]
