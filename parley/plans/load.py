@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.operators import dedup, presence, validate
-from parley.operators.joins import bounded, materialize, materialize_table
+from parley.operators.joins import bounded, materialize_table
 from parley.sources.landing import ARRIVAL_COLUMNS
 
 JUDGED_COLUMNS = ("file_id", "line_no", "landed_at", "reason", "kind", "system_id",
