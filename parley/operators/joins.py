@@ -28,14 +28,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize_table(df: DataFrame, name: str) -> DataFrame:
+def materialize_table(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write a large intermediate table as Parquet under the shared checkpoint folder and
-    read it back: columnar and compressed, it survives executor loss and cuts the lineage."""
+    read it back: columnar and compressed, it survives executor loss and cuts the lineage.
+
+    The new folder's path is appended to ``made`` so that the caller can remove
+    it once nothing reads it any more (see ``remove_made``).
+    """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_made(spark, made: list[str]) -> None:
+    """Delete the intermediate folders this run wrote with materialize_table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while made:
+        path = jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.operators import metrics
-from parley.operators.joins import materialize
+from parley.operators.joins import materialize, remove_made
 from parley.plans import load as plan
 from parley.plans import site_stats
 from parley.sources.landing import landed_lines
@@ -105,6 +105,7 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     step("site_stats")
     store.commit(n)
     step("commit")
+    remove_made(store.spark, load.made)
     return n
 
 

@@ -54,7 +54,8 @@ def greatest_load_id(*tables: DataFrame) -> int:
     return max([v for v in values if v is not None], default=0)
 
 
-def judge_lines(lines: DataFrame, keep_all_values: bool = False) -> DataFrame:
+def judge_lines(lines: DataFrame, keep_all_values: bool = False,
+                made: list[str] | None = None) -> DataFrame:
     """Judged lines (file_id, line_no, landed_at, reason, the decoded columns and value),
     written once as a Parquet table so that the lines are parsed a single time.
 
@@ -65,7 +66,7 @@ def judge_lines(lines: DataFrame, keep_all_values: bool = False) -> DataFrame:
     judged = validate.judge(lines)
     value = F.col("value") if keep_all_values else F.when(F.col("reason") != "ok", F.col("value"))
     return materialize_table(judged.select(*[c for c in JUDGED_COLUMNS if c != "value"],
-                                           value.alias("value")), "judged-lines")
+                                           value.alias("value")), "judged-lines", made)
 
 
 @dataclass
@@ -75,6 +76,8 @@ class LoadPlan:
     state: StoreState
     files: DataFrame
     _first: DataFrame | None = None
+    # Intermediate folders written for this load (removed by the load once committed).
+    made: list[str] | None = None
 
     @property
     def decoded(self) -> DataFrame:
@@ -86,7 +89,7 @@ class LoadPlan:
         if self._first is None:
             self._first = materialize_table(dedup.first_arrival(
                 self.decoded, ["kind", "system_id"], ARRIVAL_COLUMNS,
-                ["from_id", "site_id", "status", "timestamp"]), "first-events")
+                ["from_id", "site_id", "status", "timestamp"]), "first-events", self.made)
         return self._first
 
     def rejected(self) -> DataFrame:
@@ -121,7 +124,8 @@ class LoadPlan:
 def plan_load(state: StoreState, lines: DataFrame, load_id: int, files: DataFrame) -> LoadPlan:
     """Plan load ``load_id`` of ``lines`` (file_id, line_no, value, landed_at) onto ``state``;
     ``files`` is the registry of the lines' files (file_id, path, ...)."""
-    return LoadPlan(load_id=load_id, judged=judge_lines(lines), state=state, files=files)
+    made: list[str] = []
+    return LoadPlan(load_id=load_id, judged=judge_lines(lines, made=made), state=state, files=files, made=made)
 
 
 def new_labels(state: StoreState, new_messages: DataFrame, new_statuses: DataFrame,

@@ -22,6 +22,8 @@ SCALE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Checkpoint files of tables that are no longer referenced are removed by Spark.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
