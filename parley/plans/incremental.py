@@ -71,7 +71,9 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
         return n
     state = store.state(through=n - 1)
     files = materialize(waiting_files(store, log_files, log_lines))
-    lines = log_lines.join(files.select("file_id"), "file_id", "left_semi")
+    # Every line is taken unless an earlier load took its file (a line whose file
+    # is missing from the registry is still taken).
+    lines = log_lines.join(store.read("files").select("file_id"), "file_id", "left_anti")
     load = plan.plan_load(state, landed_lines(files, lines), n, files)
 
     if strict:
