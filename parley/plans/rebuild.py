@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.operators import dedup
-from parley.operators.joins import bounded
+from parley.operators.joins import bounded, remove_made
 from parley.plans.load import judge_lines
 from parley.sources.landing import ARRIVAL_COLUMNS
 from parley.sources.store import Store
@@ -86,7 +86,8 @@ def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> i
     """Write a new store from the landed files, load k being the k-th file; return the last load."""
     files = bounded(file_loads(log_files, log_lines))
     lines = log_lines.join(files, "file_id")
-    judged = judge_lines(lines.withColumnRenamed("load_id", "_load"), keep_all_values=False)
+    made: list[str] = []
+    judged = judge_lines(lines.withColumnRenamed("load_id", "_load"), keep_all_values=False, made=made)
     judged = judged.join(files.select("file_id", "path", "load_id"), "file_id")
     decoded = judged.filter(F.col("reason") == "ok")
 
@@ -117,5 +118,6 @@ def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> i
                            F.current_timestamp().alias("committed_at"), "load_id")
     markers.write.mode("overwrite").partitionBy("load_id").parquet(store.table_path("_loads"))
     store.refresh()
+    remove_made(store.spark, made)
     return store.last_load_id()
 
