@@ -94,7 +94,7 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     # Sites and labels are computed from the rows as written, never from the
     # lazily recomputed anti join (which would find them stored and come out empty).
     written_messages, written_statuses = store.read_load("messages", n), store.read_load("statuses", n)
-    sites = plan.new_sites(state, written_messages, written_statuses)
+    sites = plan.new_sites(state, written_messages, written_statuses, store.known_sites(n - 1))
     store.write("sites", n, sites.withColumn("load_id", F.lit(n).cast("long")))
     step("sites")
     before = store.first_online(n - 1)

@@ -149,8 +149,15 @@ def new_labels(state: StoreState, new_messages: DataFrame, new_statuses: DataFra
     return presence.label_with_first_online(candidates, first, load_id)
 
 
-def new_sites(state: StoreState, new_messages: DataFrame, new_statuses: DataFrame) -> DataFrame:
-    """Sites of the new events that the store has never seen: site_id."""
+def new_sites(state: StoreState, new_messages: DataFrame, new_statuses: DataFrame,
+              known_sites: DataFrame | None = None) -> DataFrame:
+    """Sites of the new events that the store has never seen: site_id.
+
+    ``known_sites`` (site_id) names the stored sites when at hand, so the event
+    tables need not be scanned for them.
+    """
     fresh = new_messages.select("site_id").distinct().union(new_statuses.select("site_id").distinct()).distinct()
-    stored = state.messages.select("site_id").distinct().union(state.statuses.select("site_id").distinct())
-    return fresh.join(stored, "site_id", "left_anti")
+    if known_sites is None:
+        known_sites = (state.messages.select("site_id").distinct()
+                       .union(state.statuses.select("site_id").distinct()))
+    return fresh.join(known_sites, "site_id", "left_anti")

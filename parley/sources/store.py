@@ -185,6 +185,24 @@ class Store:
                 .unionByName(first_online_from_stats(own)))
         return both.groupBy("site_id").agg(F.min("first_online").alias("first_online"))
 
+    def known_sites(self, through: int) -> DataFrame:
+        """site_id of every site with a stored event in the committed loads up to ``through``.
+
+        Read from the per-load site figures (one row per site and load), not from
+        the event tables; a base store without figures yet contributes its own
+        site columns.
+        """
+        stats = self._read_all("site_stats", schemas.SITE_STATS).filter(F.col("events") > 0)
+        if not self.base:
+            return stats.filter(F.col("load_id") <= F.lit(through)).select("site_id").distinct()
+        last, _ = self.base_loads()
+        if path_exists(self.spark, self.partition_path("site_stats", last)):
+            return stats.filter(F.col("load_id") <= F.lit(through)).select("site_id").distinct()
+        own = stats.filter((F.col("load_id") > F.lit(last)) & (F.col("load_id") <= F.lit(through)))
+        base = [self.base[t].filter(F.col("load_id") <= F.lit(through)).select("site_id").distinct()
+                for t in ("messages", "statuses")]
+        return base[0].union(base[1]).union(own.select("site_id").distinct()).distinct()
+
     def read_written(self, table: str) -> DataFrame:
         """Every row written to ``table``, committed or not (for the writer itself)."""
         return self._read_all(table, schemas.STORE_TABLES[table])
