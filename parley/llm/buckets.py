@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from parley.llm.words import text_bytes
+
 
 def bucket_count(spark: SparkSession) -> int:
     """Several buckets for each shuffle partition, so that partitions come out even."""
@@ -54,3 +56,28 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.ones(len(keys), bool)
     first[1:] = ordered[1:] != ordered[:-1]
     return order, first
+
+
+def by_document(packed: DataFrame, column: str, kind: type) -> DataFrame:
+    """One row (id, values) per document, from packed columns `docs` and `column` bucketed by document."""
+    def collect(batches):
+        got = unpack(batches, **{"docs": np.int64, column: kind})
+        order = np.argsort(got["docs"], kind="stable")
+        docs, values = got["docs"][order], np.ascontiguousarray(got[column][order])
+        cuts = np.append(np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)]), len(docs))
+        for a in range(0, len(cuts) - 1, 10_000):
+            part = cuts[a : a + 10_001]
+            yield pa.RecordBatch.from_pydict({
+                "id": pa.array(docs[part[:-1]]),
+                column: pa.BinaryArray.from_buffers(pa.binary(), len(part) - 1, [
+                    None, pa.py_buffer(((part - part[0]) * values.itemsize).astype(np.int32)),
+                    pa.py_buffer(values[part[0] : part[-1]])])})
+
+    return meet(packed).mapInArrow(collect, f"id long, {column} binary")
+
+
+def values_of(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """(row, value) of all values packed in a binary column; a null has none."""
+    data, offsets = text_bytes(column)
+    size = np.dtype(kind).itemsize
+    return np.repeat(np.arange(len(column)), np.diff(offsets) // size), np.frombuffer(data.tobytes(), kind)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.buckets import bucket_count, groups, meet, pack, unpack
+from parley.llm.buckets import bucket_count, by_document, groups, meet, pack, unpack, values_of
 from parley.llm.words import Words, find_words, joined, map_slices, mix, per_text, slices, text_bytes
 
 ROUNDS = 4
@@ -127,35 +127,11 @@ def _shared_cores(docs: DataFrame, window: int) -> DataFrame:
         shared = np.zeros(len(order), bool)
         shared[order] = np.repeat(size > 1, size)
         out = np.concatenate([np.flatnonzero(asks)[shared & (told[asks] == 0)], np.flatnonzero(told == 1)])
-        out = out[np.argsort(docs[out], kind="stable")]
-        yield from _by_doc(docs[out], keys=keys[out])
+        yield pack(docs[out].view(np.uint64) % np.uint64(count), count, docs=docs[out], keys=keys[out])
 
     asked = docs.mapInArrow(ask, "bucket int, docs binary, keys binary, told binary")
-    told = meet(asked).mapInArrow(answer, "id long, keys binary")
-    return told.groupBy("id").agg(F.collect_list("keys").alias("found"))
-
-
-def _by_doc(docs: np.ndarray, **columns: np.ndarray):
-    """Rows (id, packed values) for values sorted by document."""
-    cuts = np.append(np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)]), len(docs))
-    for a in range(0, len(cuts) - 1, 50_000):
-        part = cuts[a : a + 50_001]
-        out = {"id": pa.array(docs[part[:-1]])}
-        for name, values in columns.items():
-            data = np.ascontiguousarray(values[part[0] : part[-1]])
-            out[name] = pa.BinaryArray.from_buffers(pa.binary(), len(part) - 1, [
-                None, pa.py_buffer(((part - part[0]) * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
-        yield pa.RecordBatch.from_pydict(out)
-
-
-def _lists(batch: pa.RecordBatch, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """(row, value) of all values packed in the lists of binaries of a column."""
-    rows, parts = [], []
-    for row, found in enumerate(batch.column(column)):
-        for x in found.values if found.is_valid else ():
-            parts.append(np.frombuffer(x.as_buffer(), kind))
-            rows.append(np.full(len(parts[-1]), row))
-    return np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, kind), *parts])
+    told = meet(asked).mapInArrow(answer, "bucket int, docs binary, keys binary")
+    return by_document(told, "keys", np.uint64)
 
 
 def _earlier_windows(docs: DataFrame, shared: DataFrame, window: int) -> DataFrame:
@@ -166,7 +142,7 @@ def _earlier_windows(docs: DataFrame, shared: DataFrame, window: int) -> DataFra
         for batch in batches:
             parts = []
             for piece in slices(batch):
-                row, key = _lists(piece, "found", np.uint64)
+                row, key = values_of(piece.column("keys"), np.uint64)
                 if not len(key):
                     continue
                 words = find_words(*text_bytes(piece.column("text")))
@@ -201,11 +177,13 @@ def _earlier_windows(docs: DataFrame, shared: DataFrame, window: int) -> DataFra
         doc, place = docs[hit], places[hit]
         new = np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1))[: len(doc)]
         length = np.diff(np.append(np.flatnonzero(new), len(doc)))
-        yield from _by_doc(doc[new], stretches=np.stack([place[new], length.astype(np.int32)], 1).view(np.int64)[:, 0])
+        doc, stretch = doc[new], np.stack([place[new], length.astype(np.int32)], 1).view(np.int64)[:, 0]
+        yield pack(doc.view(np.uint64) % np.uint64(count), count, docs=doc, stretches=stretch)
 
-    asked = docs.join(shared, "id").mapInArrow(ask, "bucket int, docs binary, places binary, keys binary")
-    told = meet(asked).mapInArrow(answer, "id long, stretches binary")
-    return told.groupBy("id").agg(F.collect_list("stretches").alias("stretches"))
+    # A left join, as at the end: the two then read one shuffle of the texts.
+    asked = docs.join(shared, "id", "left").mapInArrow(ask, "bucket int, docs binary, places binary, keys binary")
+    told = meet(asked).mapInArrow(answer, "bucket int, docs binary, stretches binary")
+    return by_document(told, "stretches", np.int64)
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
@@ -223,7 +201,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
 
     def drop(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(*text_bytes(batch.column("text")))
-        row, stretch = _lists(batch, "stretches", np.int64)
+        row, stretch = values_of(batch.column("stretches"), np.int64)
         place, length = stretch.view(np.int32).reshape(-1, 2).T.astype(np.int64)
         change = np.zeros(len(words.start) + 1, np.int64)
         np.add.at(change, words.first[row] + place, 1)
