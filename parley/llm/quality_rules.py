@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.words import _range_sums, _BYTE, find_words, map_slices, mix, per_text, text_bytes
+from parley.llm.words import BYTE_CODES, find_words, map_slices, mix, per_text, range_hashes, text_bytes
 from parley.operators.joins import materialize_table
 
 # Documents a source needs in a language for limits of its own.
@@ -64,7 +64,7 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     wordy = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
     start, end = start[wordy], end[wordy]
     line_text = np.searchsorted(offsets, start, side="right") - 1
-    _, later = _repeated(line_text, _range_sums(_BYTE[data], start, end) + (end - start).astype(np.uint64))
+    _, later = _repeated(line_text, range_hashes(BYTE_CODES[data], start, end) + (end - start).astype(np.uint64))
 
     at, runs = words.windows(words.hashes(), 3)
     twice, _ = _repeated(words.text[at], runs)

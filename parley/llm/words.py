@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICEBYTE_CODESS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 @cache
@@ -42,7 +42,7 @@ def _powers(size: int, base: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _range_sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Position-independent hash of values[start:end] for every pair (start, end)."""
     size = 1 << int(len(values) + 1).bit_length()
     total = np.zeros(len(values) + 1, np.uint64)
@@ -66,21 +66,21 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
     def hashes(self) -> np.ndarray:
-        return _range_sums(_BYTE[self.data], self.start, self.end)
+        return range_hashes(BYTE_CODES[self.data], self.start, self.end)
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """(first word, hash) of every run of `size` words that lies in one text."""
         last = np.repeat(self.first[1:], np.diff(self.first)) - size
         at = np.flatnonzero(np.arange(len(hashes)) <= last)
-        return at, _range_sums(hashes, at, at + size)
+        return at, range_hashes(hashes, at, at + size)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the texts data[offsets[i]:offsets[i + 1]]."""
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> Words:
+    """The words of the texts data[offsets[i]:offsets[i + 1]]; `between` flags the byte values that separate them."""
     offsets = offsets.astype(np.int64)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
-    word = ~_SPACE[data]
+    word = ~between[data]
     before = np.ones(len(data), bool)
     before[1:] = ~word[:-1]
     after = np.ones(len(data), bool)
@@ -100,7 +100,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICEBYTE_CODESS) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of about `limit` bytes of text, so that working arrays stay small; a text is never cut."""
     if not batch.num_rows:
         return
