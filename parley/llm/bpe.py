@@ -187,9 +187,17 @@ def _each_text(docs: DataFrame, id: str, text: str, tokenizer: str | None, work,
 def encode_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizer: str | None = None) -> DataFrame:
     """(id, ids) per row; a null or empty text has no ids."""
     def work(coder, found):
-        return {"ids": pa.array(found, pa.list_(pa.int32()))}
+        return {"ids": pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32()))}
 
-    return _each_text(docs, id, text, tokenizer, lambda c, f: work(c, [x.astype(np.int32) for x in f]), "ids array<int>")
+    return _each_text(docs, id, text, tokenizer, work, "ids array<int>")
+
+
+def encode_and_decode(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """(id, ids, text) per row, where text is decoded from the ids."""
+    def work(coder, found):
+        return {"ids": pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32())), "text": [coder.decode(x) for x in found]}
+
+    return _each_text(docs, id, text, tokenizer, work, "ids array<int>, text string")
 
 
 def decode_ids(encoded: DataFrame, id: str = "doc_id", tokenizer: str | None = None) -> DataFrame:

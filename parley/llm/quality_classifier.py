@@ -118,6 +118,16 @@ def rate_documents(docs: DataFrame, model: OrdinalModel, id: str = "doc_id", tex
     return map_slices(docs, rate, f"id {kind}, expected_grade double, tails array<double>").withColumnRenamed("id", id)
 
 
+def keep_rated(docs: DataFrame, model: OrdinalModel, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose probability of grade 1 or better is `least` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(shared.value.tails(batch.column(text))[:, 0] >= least))
+
+    return map_slices(docs, keep, docs.schema, text)
+
+
 def model_for(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     """Grades: 0 poor, 1 sound but offensive, 2 sound. Held-out rows are not trained on."""
     ratings = labels.where(f"not {HELD_OUT.format(id='doc_id')}").selectExpr("doc_id id", "if(quality = 1, 2 - coalesce(toxic, 0), 0) label")

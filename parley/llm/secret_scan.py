@@ -17,6 +17,8 @@ from re import _constants as op, _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parley.operators.joins import bounded
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -153,6 +155,17 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
+def without_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", length: str = "n_chars") -> DataFrame:
+    """The documents with their secrets blotted out; all columns stay, and `length` counts the characters anew."""
+    found = find_secrets(docs.where(F.col(id).isNotNull()), id, text)
+    changed = (found.where(F.size("spans") > 0).groupBy(F.col(id).alias("secret_id"))
+               .agg(F.max(redact(F.col(text), F.col("spans"))).alias("secret_text")))
+    new = F.coalesce("secret_text", F.col(text))
+    columns = [F.when(F.col("secret_text").isNotNull(), F.char_length(new).cast(docs.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+               if c == length else new.alias(c) if c == text else F.col(c) for c in docs.columns]
+    return docs.join(bounded(changed), F.col(id) == F.col("secret_id"), "left").select(*columns)
+
+
 def secret_scan(spark, folder: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -111,7 +111,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICEBYTE_C
         yield batch.slice(a, b - a)
 
 
-def map_slices(frame, work, schema: str, column: str = "text"):
+def map_slices(frame, work, schema, column: str = "text"):
     """`frame` turned into other rows by `work(batch)`, which gets pieces of about a megabyte of text."""
     def run(batches):
         for batch in batches:
