@@ -1,12 +1,14 @@
 """Command line: load landed log files into a store, report on it, or keep it current.
 
     python -m parley load             --store S --registry R [--strict]
+    python -m parley load             --store S --files PATH... [--strict]
     python -m parley analyze          --store S --report OUT
     python -m parley load-and-analyze --store S --registry R --report OUT [--strict]
     python -m parley stream           --store S --registry R --landing DIR --checkpoint C
 
 ``--registry`` is a Parquet table with the log_files columns whose ``path`` is
 where each landed file (plain, or gzip when it ends in ``.gz``) can be read.
+``--files`` names log files or globs instead, and loads all of them.
 Run it with spark-submit on a cluster; the session comes from there.
 """
 
@@ -16,6 +18,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from parley import schemas
 from parley.plans import incremental
@@ -32,12 +35,17 @@ def _parser() -> argparse.ArgumentParser:
         sub = modes.add_parser(mode)
         sub.add_argument("--store", required=True, help="root folder of the event store")
         if mode != "analyze":
-            sub.add_argument("--registry", required=True, help="Parquet registry of landed files")
+            source = sub.add_mutually_exclusive_group(required=True)
+            source.add_argument("--registry", help="Parquet registry of landed files")
+            if mode != "stream":
+                source.add_argument("--files", nargs="+", help="log files to load, by path or glob")
         if mode in ("analyze", "load-and-analyze"):
             sub.add_argument("--report", required=True, help="folder for the report lines")
         if mode in ("load", "load-and-analyze"):
             sub.add_argument("--strict", action="store_true",
                              help="refuse the load if any line is malformed or has a bad value")
+            sub.add_argument("--refused", help="folder for the lines that make a strict load fail "
+                             "(default: _refused under the store)")
         if mode == "stream":
             sub.add_argument("--landing", required=True, help="folder the log files land in")
             sub.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
@@ -49,23 +57,29 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = _parser().parse_args(argv)
     spark = spark or build_session()
     store = Store(spark, args.store)
-    registry = None
-    if args.mode != "analyze":
-        registry = spark.read.schema(schemas.LOG_FILES).parquet(args.registry)
+
+    def read_registry():
+        return spark.read.schema(schemas.LOG_FILES).parquet(args.registry)
+
     if args.mode in ("load", "load-and-analyze"):
+        taken = store.read("files")
+        if args.files:
+            registry = logfiles.register(spark, args.files, taken.agg(F.max("file_id")).first()[0] or 0)
+        else:  # files of earlier loads may be gone, and need no second look
+            registry = read_registry().join(taken.select("file_id"), "file_id", "left_anti")
         lines = logfiles.read_registered(spark, registry)
         try:
             load_id = incremental.load_incremental(store, registry, lines, strict=args.strict)
         except incremental.LoadRefused as refused:
-            for row in refused.lines.orderBy("file_id", "line_no").limit(20).collect():
-                print(f"refused: file {row.file_id} line {row.line_no}: {row.reason}", file=sys.stderr)
-            print(str(refused), file=sys.stderr)
+            target = args.refused or f"{args.store.rstrip('/')}/_refused"
+            refused.lines.write.mode("overwrite").parquet(target)
+            print(f"{refused}; they are listed in {target}", file=sys.stderr)
             return 2
         print(f"loaded as load {load_id}", file=sys.stderr)
     if args.mode in ("analyze", "load-and-analyze"):
         incremental.write_report(incremental.store_summary(store), args.report)
     if args.mode == "stream":
-        query = ingest.start_ingest(spark, store, args.landing, registry, args.checkpoint,
+        query = ingest.start_ingest(spark, store, args.landing, read_registry, args.checkpoint,
                                     available_now=not args.watch)
         query.awaitTermination()
     return 0

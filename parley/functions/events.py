@@ -23,7 +23,6 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FRACTION_TYPES = ("FLOAT", "DOUBLE")
 # Text that names a site: optional white space around an optional sign and digits.
 _SITE_TEXT = r"^[ \t\n\r\f\u000B]*([+-]?[0-9]+)[ \t\n\r\f\u000B]*$"
-_END_KEY = "__parley_end__"
 
 
 # Members of an event, read in one pass; keys are matched case-sensitively.
@@ -31,6 +30,18 @@ EVENT_MEMBERS = ("type", "id", "from", "site_id", "timestamp", "data")
 _MEMBERS_TYPE = "struct<" + ",".join(f"`{m}`:variant" for m in EVENT_MEMBERS) + ">"
 
 
+# Bare words that stand for numbers; they are outside strings, so whole strings follow up to the end of the line.
+_OUTSIDE_STRINGS = r'(?![\w.])(?=(?:[^"\\]|"(?:[^"\\]|\\.)*+")*+$)'
+_NOT_A_NUMBER = r"(?<![\w.+-])NaN" + _OUTSIDE_STRINGS
+_INFINITE = r"(?<![\w.+-])(-?Infinity)" + _OUTSIDE_STRINGS
+
+
+def plain_json(value: Column) -> Column:
+    """The line with bare NaN read as null and bare infinities as text: neither can be a site or a time."""
+    plain = F.regexp_replace(F.regexp_replace(value, _NOT_A_NUMBER, "null"), _INFINITE, '"$1"')
+    return F.when(F.contains(value, F.lit("NaN")) | F.contains(value, F.lit("Infinity")), plain).otherwise(value)
+
+
 def parse_object(value: Column) -> Column:
     """The line's members when it is exactly one JSON object, else null.
 
@@ -39,18 +50,17 @@ def parse_object(value: Column) -> Column:
 
     ``try_parse_json`` stops after the first JSON value and ignores whatever
     follows, so ``{"a":1}x`` or two objects run together would pass.  The line is
-    therefore parsed inside a wrapper object whose last key carries the MD5 of the
-    line: the key is only read back if the parser consumed the whole line as one
-    value.  A line cannot forge the key, since it would have to contain its own
-    digest.  White space around the object is allowed, as in JSON.  Reading the
-    wrapped value as a struct both checks that it is an object and extracts
-    every member in a single traversal.
+    therefore parsed as the first of two elements of an array, the second being
+    the line's MD5.  If anything follows the line's first value, the second
+    element is not the digest, and no line can contain its own.  White space
+    around the object is allowed, as in JSON.  Reading the first element as a
+    struct both checks that it is an object and extracts every member in a
+    single traversal.
     """
     digest = F.md5(value)
-    wrapped = F.try_parse_json(F.concat(
-        F.lit('{"k":'), value, F.lit(f',"{_END_KEY}":"'), digest, F.lit('"}')))
-    complete = F.try_variant_get(wrapped, f"$.{_END_KEY}", "string") == digest
-    return F.when(complete, F.try_variant_get(wrapped, "$.k", _MEMBERS_TYPE))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), plain_json(value), F.lit(',"'), digest, F.lit('"]')))
+    complete = F.try_variant_get(wrapped, "$[1]", "string") == digest
+    return F.when(complete, F.try_variant_get(wrapped, "$[0]", _MEMBERS_TYPE))
 
 
 def object_member(value: Column, name: str) -> Column:
@@ -82,6 +92,17 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def is_fraction(type_name: Column) -> Column:
+    """True for a JSON number written with a fraction or an exponent."""
+    return type_name.isin(*_FRACTION_TYPES) | F.startswith(type_name, F.lit("DECIMAL"))
+
+
+def id_text(value: Column, line: Column, name: str) -> Column:
+    """``as_text`` of the line's member ``name``, but a number with a fraction keeps it: 7.0 is not 7."""
+    written = F.from_json(line, f"`{name}` string")[name]
+    return F.when(is_fraction(json_type(value)), written).otherwise(as_text(value))
+
+
 def site_number(site: Column) -> Column:
     """The site as a 64-bit integer, or null when it is not one.
 
@@ -95,8 +116,10 @@ def site_number(site: Column) -> Column:
     return (
         F.when(kind == "STRING", F.when(digits != "", digits.try_cast("bigint")))
         .when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(site, "$", "bigint"))
-        .when(kind.isin(*_FRACTION_TYPES) | F.startswith(kind, F.lit("DECIMAL")),
-              F.try_variant_get(site, "$", "decimal(38,18)").try_cast("bigint"))
+        # A decimal's text has no exponent; cutting it there truncates without rounding first.
+        .when(F.startswith(kind, F.lit("DECIMAL")),
+              F.regexp_extract(as_text(site), r"^(-?[0-9]+)", 1).try_cast("bigint"))
+        .when(kind.isin(*_FRACTION_TYPES), F.try_variant_get(site, "$", "decimal(38,18)").try_cast("bigint"))
     )
 
 

@@ -61,7 +61,6 @@ def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True)
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
     if derived:
         df = materialize(df)
-    # Stop counting as soon as the bound is exceeded.
-    if df.limit(limit + 1).count() <= limit:
+    if df.count() <= limit:
         return F.broadcast(df)
     return df

@@ -89,8 +89,8 @@ def judge(lines: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.col("route_kind"),
         F.col("route_kind").alias("kind"),
-        E.as_text(F.col("_id")).alias("system_id"),
-        E.as_text(F.col("_from")).alias("from_id"),
+        E.id_text(F.col("_id"), F.col("value"), "id").alias("system_id"),
+        E.id_text(F.col("_from"), F.col("value"), "from").alias("from_id"),
         F.col("_site_no").alias("site_id"),
         F.when(is_status, E.is_online(F.col("_dstatus"))).alias("status"),
         E.seconds_to_timestamp(F.col("_secs")).alias("timestamp"),

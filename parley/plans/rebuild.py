@@ -103,14 +103,16 @@ def rebuild_store(store: Store, log_files: DataFrame, log_lines: DataFrame) -> i
         "statuses": stats.select("system_id", "from_id", "site_id", "status", "timestamp", "load_id"),
     }
     for name in ("quarantine", "files", "messages", "statuses"):
-        tables[name].write.mode("overwrite").partitionBy("load_id").parquet(store.table_path(name))
+        # Each load's rows go to few tasks, and so to few files; a large load is split.
+        (tables[name].hint("rebalance", "load_id").write.mode("overwrite").partitionBy("load_id")
+         .parquet(store.table_path(name)))
     stored_m = store.read_written("messages")
     stored_s = store.read_written("statuses")
     # A site enters the store with the first load holding any of its events.
     sites = (stored_m.select("site_id", "load_id").unionByName(stored_s.select("site_id", "load_id"))
              .groupBy("site_id").agg(F.min("load_id").alias("load_id")))
     sites.write.mode("overwrite").partitionBy("load_id").parquet(store.table_path("sites"))
-    (labels_by_own_load(stored_m, stored_s).write.mode("overwrite").partitionBy("load_id")
+    (labels_by_own_load(stored_m, stored_s).hint("rebalance", "load_id").write.mode("overwrite").partitionBy("load_id")
      .parquet(store.table_path("chats")))
     stats_by_load(stored_m, stored_s, store.read_written("chats")).write.mode("overwrite") \
         .partitionBy("load_id").parquet(store.table_path("site_stats"))

@@ -55,11 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this folder is shared by all executors and is only read here.
-    Only when the session names none (a local run or a test) is a fresh local
-    temporary folder set.
+    Only a local run or a test may leave it unset; a fresh temporary folder is
+    set then.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="parley-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -26,11 +26,6 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_landing(spark: SparkSession, log_files_path: str, log_lines_path: str) -> tuple[DataFrame, DataFrame]:
-    return (read_table(spark, log_files_path, schemas.LOG_FILES),
-            read_table(spark, log_lines_path, schemas.LOG_LINES))
-
-
 def landed_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Every raw line with its file's path, compression and landed_at.
 
@@ -42,11 +37,6 @@ def landed_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     return log_lines.join(files, "file_id", "left")
 
 
-def arrival_key() -> F.Column:
-    """Struct that orders lines by arrival: landed_at, then file_id, then line_no."""
-    return F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS])
-
-
 def scan_log(log_files: DataFrame, log_lines: DataFrame, compression: str) -> DataFrame:
     """Lines of the files with the given compression, with their arrival rank.
 

@@ -51,6 +51,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """True once a write to ``folder`` has finished; the folder itself exists earlier."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 class Store:
     """A store rooted at ``root`` (any Hadoop file system path)."""
 
@@ -159,7 +164,7 @@ class Store:
         """
         if self.base:
             last, _ = self.base_loads()
-            if not path_exists(self.spark, self.partition_path("site_stats", last)):
+            if not is_written(self.spark, self.partition_path("site_stats", last)):
                 from parley.plans.site_stats import full_stats
                 stats = full_stats(self.base["messages"], self.base["statuses"], self.base["chats"])
                 self.write("site_stats", last, stats)
@@ -177,7 +182,7 @@ class Store:
         if not self.base:
             return first_online_from_stats(self.stats(through))
         last, _ = self.base_loads()
-        if path_exists(self.spark, self.partition_path("site_stats", last)):
+        if is_written(self.spark, self.partition_path("site_stats", last)):
             return first_online_from_stats(self.stats(through))
         own = self._read_all("site_stats", schemas.SITE_STATS).filter(
             (F.col("load_id") > F.lit(last)) & (F.col("load_id") <= F.lit(through)))
@@ -196,7 +201,7 @@ class Store:
         if not self.base:
             return stats.filter(F.col("load_id") <= F.lit(through)).select("site_id").distinct()
         last, _ = self.base_loads()
-        if path_exists(self.spark, self.partition_path("site_stats", last)):
+        if is_written(self.spark, self.partition_path("site_stats", last)):
             return stats.filter(F.col("load_id") <= F.lit(through)).select("site_id").distinct()
         own = stats.filter((F.col("load_id") > F.lit(last)) & (F.col("load_id") <= F.lit(through)))
         base = [self.base[t].filter(F.col("load_id") <= F.lit(through)).select("site_id").distinct()
@@ -246,43 +251,10 @@ class Store:
     def is_committed(self, load_id: int) -> bool:
         if self.base and load_id <= self.base_loads()[0]:
             return True
-        return path_exists(self.spark, self.partition_path("_loads", load_id))
+        # The marker's one file appears when its write is complete, the folder before.
+        path, fs = _hadoop_path(self.spark, f"{self.partition_path('_loads', load_id)}/part-*")
+        return bool(fs.globStatus(path))
 
     def refresh(self) -> None:
         """Forget the cached list of committed loads (after another writer committed)."""
         self._committed = None
-
-    # -- bringing in an existing store ----------------------------------------
-    def import_tables(self, messages: DataFrame, statuses: DataFrame, chats: DataFrame,
-                      files: DataFrame | None = None) -> None:
-        """Write existing store tables (each with a load_id column) into this store, one
-        partition per load, and commit every load they mention.
-
-        Used to move a store kept elsewhere into this layout.  It is one pass per
-        table, partitioned by load_id.  Unlabeled messages are found once here so
-        that later loads only look at recent loads for them.
-        """
-        tables = {"messages": messages, "statuses": statuses, "chats": chats}
-        if files is not None:
-            tables["files"] = files.filter(F.col("load_id").isNotNull())
-        for name, df in tables.items():
-            columns = [f.name for f in schemas.STORE_TABLES[name].fields]
-            (df.select(*columns).write.mode("overwrite").partitionBy("load_id")
-             .parquet(self.table_path(name)))
-        load_ids = (messages.select("load_id").union(statuses.select("load_id"))
-                    .union(chats.select("load_id")))
-        if files is not None:
-            load_ids = load_ids.union(tables["files"].select("load_id"))
-        labeled = chats.select(F.col("message_id").alias("system_id"))
-        unlabeled_from = (messages.join(labeled, "system_id", "left_anti")
-                          .agg(F.min("load_id")).first()[0])
-        from parley.plans.site_stats import full_stats
-        last = load_ids.agg(F.max("load_id")).first()[0]
-        if last is not None:
-            self.write("site_stats", last, full_stats(messages, statuses, chats))
-        markers = (load_ids.distinct()
-                   .select(F.lit("import").alias("kind"),
-                           F.lit(unlabeled_from).cast("long").alias("unlabeled_from"),
-                           F.current_timestamp().alias("committed_at"), "load_id"))
-        markers.write.mode("overwrite").partitionBy("load_id").parquet(self.table_path("_loads"))
-        self._committed = None

@@ -18,15 +18,15 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ABSENT = object()
 
 
-def _reject_constant(name):
-    raise ValueError(name)
+def _constant(name):
+    return None if name == "NaN" else name
 
 
 def _text(value):
     if isinstance(value, str):
         return value
     if isinstance(value, Decimal):
-        return format(value.normalize(), "f") if value == value.to_integral_value() else str(value)
+        return repr(float(value))
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
@@ -59,7 +59,7 @@ def _seconds(value):
 def judge_line(value: str) -> dict:
     """reason plus, for accepted lines, kind, system_id, from_id, site_id, status, timestamp."""
     try:
-        event = json.loads(value, parse_float=Decimal, parse_constant=_reject_constant)
+        event = json.loads(value, parse_float=Decimal, parse_constant=_constant)
     except (ValueError, RecursionError):
         return {"reason": "malformed"}
     if not isinstance(event, dict):

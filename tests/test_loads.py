@@ -1,4 +1,4 @@
-"""Loads into a store: golden reports, final labels across loads, replays, retries, strict mode."""
+"""Loads into a store: reports, final labels across loads, replays, retries, strict mode."""
 
 import gzip
 import json
@@ -26,21 +26,19 @@ def event(kind, id_, sender, site, ts, status=None, **extra):
     return json.dumps(body)
 
 
-# The ten-event golden input (site "1"): type, sender, timestamp, status.  All
-# events in this file are made up for the test.
-GOLDEN = [
-    ("message", "visitor1", 7391, None), ("message", "visitor5", 4301, None),
-    ("status", "operator2", 533, "offline"), ("message", "visitor3", 9570, None),
-    ("message", "visitor5", 4067, None), ("message", "visitor4", 4692, None),
-    ("message", "visitor2", 7057, None), ("message", "visitor3", 1497, None),
-    ("status", "operator1", 5630, "online"), ("message", "visitor3", 5691, None),
+# A day at site 12, made up for the test: type, sender, timestamp, status.  The
+# operator is online from 100 on, also after going offline at 200.
+DAY = [
+    ("message", "ada", 50, None), ("status", "olga", 60, "offline"), ("message", "ada", 99, None),
+    ("message", "bo", 250, None), ("status", "olga", 200, "offline"), ("status", "olga", 100, "online"),
+    ("message", "cy", 100, None),
 ]
 
 
-def golden_lines(drop_type_of_first=False):
+def day_lines(drop_type_of_first=False):
     lines = []
-    for i, (kind, sender, ts, status) in enumerate(GOLDEN):
-        body = json.loads(event(kind, f"ev-{i}", sender, "1", ts, status))
+    for i, (kind, sender, ts, status) in enumerate(DAY):
+        body = json.loads(event(kind, f"ev-{i}", sender, "12", ts, status))
         if drop_type_of_first and i == 0:
             del body["type"]
         lines.append(json.dumps(body))
@@ -76,12 +74,12 @@ def load(store, landing, **kw):
     return incremental.load_incremental(store, files, lines, **kw)
 
 
-def test_golden_reports(spark, scratch):
-    for drop, expected in [(False, "1,messages=4,emails=4,operators=2,visitors=5"),
-                           (True, "1,messages=3,emails=4,operators=2,visitors=4")]:
+def test_reports_of_a_day(spark, scratch):
+    for drop, expected in [(False, "12,messages=2,emails=2,operators=1,visitors=3"),
+                           (True, "12,messages=2,emails=1,operators=1,visitors=3")]:
         store = Store(spark, os.path.join(scratch, f"store-{drop}"))
         landing = Landing(spark)
-        landing.add(golden_lines(drop))
+        landing.add(day_lines(drop))
         assert load(store, landing) == 1
         assert report(store) == [expected]
 
@@ -240,7 +238,7 @@ def test_log_files_read_back_exactly(spark, scratch):
 
 def test_load_from_files_equals_load_from_table(spark, scratch):
     landing = Landing(spark)
-    landing.add(golden_lines(), compression="gzip")
+    landing.add(day_lines(), compression="gzip")
     landing.add(EDGE_CASES)
     files, lines = landing.frames()
     paths = []

@@ -49,6 +49,14 @@ DIRTY = [
     ('{"id":"a1","id":"a2","type":"message","from":"v","site_id":"1","timestamp":1}', "ok"),
     ('{"id":"a3","type":"message","from":"v","site_id":"1","timestamp":-62135596801}', "bad_value"),
     ('{"id":"a4","type":"message","from":"v","site_id":"1","timestamp":253402300799.999999}', "ok"),
+    ('{"id":"b1","type":"message","from":"v","site_id":"1","timestamp":1},"x":1', "malformed"),
+    ('{"id":"b2","type":"message","from":"v","site_id":"1","timestamp":1},"k":{"id":"b3"}', "malformed"),
+    ('1,"k":{"id":"b4","type":"message","from":"v","site_id":"1","timestamp":1}', "malformed"),
+    ('[{"id":"b5","type":"message","from":"v","site_id":"1","timestamp":1}]', "malformed"),
+    ('{"id":NaN,"type":"message","from":"v","site_id":"1","timestamp":1}', "null_field"),
+    ('{"id":"b6","type":"message","from":"v","site_id":"1","timestamp":-Infinity}', "bad_value"),
+    ('{"id":"b7, NaN","type":"message","from":"v","site_id":"1","timestamp":1}', "ok"),
+    ('{"id":7.0,"type":"message","from":"v","site_id":7.9999999999999999999,"timestamp":1}', "ok"),
     ('{"id":"a5","type":"message","from":"v","site_id":"1","timestamp":1e400}', "bad_value"),
 ]
 
@@ -69,18 +77,29 @@ def test_decoded_fields(spark):
     assert rows[30].system_id == "a2"
 
 
-def test_unit_records(spark):
-    status = ('{"id":"53367bc7","from":"operator1","site_id":"123","type":"status",'
-              '"data":{"status":"online"},"timestamp":1429026448}')
-    message = '{"id":"4d1ee2b6","from":"visitor5","site_id":"123","type":"message","timestamp":1429026445}'
-    offline = '{"id":"s2","from":"operator1","site_id":"123","type":"status","data":{"status":"offline"},"timestamp":1}'
-    rows = validate.decode_events(_lines(spark, [status, message, offline])).orderBy("line_no").collect()
-    assert (rows[0].kind, rows[0].system_id, rows[0].from_id, rows[0].site_id, rows[0].status) == \
-        ("status", "53367bc7", "operator1", 123, True)
-    assert rows[0].timestamp == datetime(2015, 4, 14, 15, 47, 28, tzinfo=timezone.utc).astimezone().replace(tzinfo=None) \
-        or rows[0].timestamp.replace(tzinfo=None) == datetime(2015, 4, 14, 15, 47, 28)
-    assert (rows[1].kind, rows[1].system_id, rows[1].from_id, rows[1].site_id) == ("message", "4d1ee2b6", "visitor5", 123)
-    assert rows[2].status is False
+def test_fractional_numbers_keep_their_text(spark):
+    ids = ["7", "7.0", "7.5"]
+    lines = [f'{{"id":{i},"type":"message","from":{i},"site_id":7.9999999999999999999,"timestamp":1}}' for i in ids]
+    rows = validate.decode_events(_lines(spark, lines)).orderBy("line_no").collect()
+    assert [(r.system_id, r.from_id, r.site_id) for r in rows] == [(i, i, 7) for i in ids]
+
+
+def test_kinds_and_times(spark):
+    # Events made up for the test.
+    lines = ['{"timestamp":86400.25,"data":{"status":"online"},"site_id":"40","from":"anna","type":"status","id":"on"}',
+             '{"timestamp":3600,"site_id":"41","from":"bert","type":"message","id":"hi"}',
+             '{"timestamp":0,"data":{"status":"offline"},"site_id":"40","from":"anna","type":"status","id":"off"}']
+    rows = validate.decode_events(_lines(spark, lines)).orderBy("line_no").collect()
+    assert [tuple(r)[2:7] for r in rows] == [("status", "on", "anna", 40, True), ("message", "hi", "bert", 41, None),
+                                             ("status", "off", "anna", 40, False)]
+    assert [r.timestamp for r in rows] == [datetime(1970, 1, 2, 0, 0, 0, 250000), datetime(1970, 1, 1, 1), datetime(1970, 1, 1)]
+
+
+def test_routes_and_rejects(spark):
+    lines = _lines(spark, ['{"type":"message"}', '{"type":3}', "{}", "[]", '{"id":"a","type":"message","from":"v","site_id":"1","timestamp":1}'])
+    assert sorted(map(tuple, validate.route_events(lines).collect())) == [(1, 1, "message"), (1, 2, "status"), (1, 3, None), (1, 5, "message")]
+    assert sorted((r.line_no, r.value, r.reason) for r in validate.rejected_events(lines).collect()) == [
+        (1, '{"type":"message"}', "missing_key"), (2, '{"type":3}', "missing_key"), (3, "{}", "missing_key"), (4, "[]", "malformed")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
