@@ -59,8 +59,10 @@ def tokenize(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
     start[chunks[:-1]] = words.offsets[:-1]
     order, first = groups(range_hashes(BYTE_CODES[words.data], start, end))
     at, raw = order[first], words.data.tobytes()
-    found = tokenizer.encode_batch([raw[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at].tolist())], add_special_tokens=False)
-    found = [x.ids for x in found]
+    found, spans = [], list(zip(start[at].tolist(), end[at].tolist()))
+    for k in range(0, len(spans), 10_000):  # the library's results are large; only the ids are kept
+        chunk_texts = [raw[a:b].decode("utf-8", "replace") for a, b in spans[k : k + 10_000]]
+        found += [x.ids for x in tokenizer.encode_batch(chunk_texts, add_special_tokens=False)]
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
     ids = np.fromiter((i for x in found for i in x), np.uint32, offsets[-1])
     chunk = np.empty(len(start), np.int64)
@@ -113,7 +115,7 @@ def write_tokens(docs: DataFrame, folder: str, id: str = "doc_id", text: str = "
         system.create_dir(path, recursive=True)
         name, out, first, total = f"{path}/{new_name('.tokens')}", None, None, 0
         names, texts, size = [], [], 0
-        for part in (p for b in batches for p in slices(b, limit=16 << 20)):
+        for part in (p for b in batches for p in slices(b, limit=4 << 20)):
             for doc, ids in zip(part.column("id").to_pylist(), tokenize(library, part.column("text"))):
                 out, first = out or system.open_output_stream(name), doc if first is None else first
                 names.append(doc)
