@@ -37,18 +37,22 @@ class _Model:
 
     def __init__(self, vocabulary: int, lanes: int):
         self.often = np.ones(vocabulary, np.int64)
-        self.guess = [np.zeros(vocabulary, np.int64), np.zeros(_CONTEXTS, np.int64)]
-        self.trust = [np.zeros(vocabulary, np.int64), np.zeros(_CONTEXTS, np.int64)]
+        self.fresh: list[np.ndarray] = []  # ids that `often` doesn't count yet
+        self.guess = [np.zeros(vocabulary, np.int64), np.zeros(_CONTEXTS, np.int64)]  # 4 * guess + how far it is trusted
         self.flags = np.tile(np.array([1, 1, 2], np.int64), (16, 1))
         self.last, self.before, self.step = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64), 0
 
     def look(self):
         """Prepare a step; returns the cumulative odds of the three cases for each lane."""
         if self.step % 8 == 0:
+            if self.fresh:
+                self.often += 16 * np.bincount(np.concatenate(self.fresh), minlength=len(self.often))
+                self.fresh = []
             self.edges = np.concatenate([[0], np.cumsum(self.often)]).astype(np.uint64)
         self.place = [self.last, (self.last * 0x9E3779B1 ^ self.before * 0x85EBCA6B) >> 7 & (_CONTEXTS - 1)]
-        (self.one, self.two), (sure, surer) = ([t[p] for t, p in zip(x, self.place)] for x in (self.guess, self.trust))
-        self.kind = surer * 4 + sure
+        one, two = (guess[place] for guess, place in zip(self.guess, self.place))
+        self.one, self.two, self.sure = one >> 2, two >> 2, [one & 3, two & 3]
+        self.kind = self.sure[1] * 4 + self.sure[0]
         return np.concatenate([np.zeros((16, 1), np.int64), np.cumsum(self.flags, 1)], 1).astype(np.uint64)[self.kind]
 
     def case(self, ids: np.ndarray) -> np.ndarray:
@@ -56,12 +60,11 @@ class _Model:
 
     def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
         self.flags += np.bincount(self.kind * 3 + case, minlength=48).reshape(16, 3)
-        self.often += 16 * np.bincount(ids, minlength=len(self.often))
-        for guess, trust, place, had in zip(self.guess, self.trust, self.place, (self.one, self.two)):
-            sure = trust[place]
+        self.fresh.append(ids)
+        for guess, place, had, sure in zip(self.guess, self.place, (self.one, self.two), self.sure):
             right = had == ids
-            guess[place] = np.where(right | (sure > 1), had, ids)  # of lanes in one context, the last counts
-            trust[place] = np.where(right, np.minimum(sure + 1, 3), np.maximum(sure - 1, 1))
+            kept = np.where(right | (sure > 1), had, ids)
+            guess[place] = kept * 4 + np.maximum(np.minimum(sure + 2 * right - 1, 3), 1)  # of lanes in one context, the last counts
         self.before, self.last = self.last, ids
         self.step += 1
 

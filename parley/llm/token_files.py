@@ -14,6 +14,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this many ids
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
 
-@lru_cache(2)
 def _library(definition: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     tokenizer = Tokenizer.from_str(definition)
@@ -44,7 +44,44 @@ def _library(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def tokenize(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
+class KnownWords:
+    """The ids of the words met so far. Beyond `limit` words it starts afresh, so its size is bounded."""
+
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1 << 20):
+        self.tokenizer, self.limit = tokenizer, limit
+        self.clear()
+
+    def clear(self) -> None:
+        self.names, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes, and which word each is
+        self.offsets, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def find(self, names: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Which word each of the sorted `names` is; the word names[k] is raw[start[k]:end[k]]."""
+        if len(self.names) > self.limit:
+            self.clear()
+        at = np.searchsorted(self.names, names)
+        new = np.append(self.names, np.uint64(0))[at] != names
+        new |= at == len(self.names)
+        spans, sizes, ids = list(zip(start[new].tolist(), end[new].tolist())), [self.offsets], [self.ids]
+        for k in range(0, len(spans), 10_000):  # the library's results are large; only the ids are kept
+            words = [raw[a:b].decode("utf-8", "replace") for a, b in spans[k : k + 10_000]]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            sizes.append(sizes[-1][-1] + np.cumsum([len(x) for x in found]))
+            ids.append(np.array(list(chain.from_iterable(found)), np.uint32))
+        known = len(self.offsets) - 1
+        self.offsets, self.ids = np.concatenate(sizes), np.concatenate(ids)
+        self.places = np.insert(self.places, at[new], np.arange(known, known + len(spans)))
+        self.names = np.insert(self.names, at[new], names[new])
+        return self.places[np.searchsorted(self.names, names)]
+
+
+@lru_cache(2)
+def _known_words(definition: str) -> KnownWords:
+    """Shared by the tasks that one Python process runs, one after the other."""
+    return KnownWords(_library(definition))
+
+
+def tokenize(known: KnownWords, texts: pa.Array) -> list[np.ndarray]:
     """The ids of every text, as the library gives them for a byte-level vocabulary.
 
     Such a tokenizer never joins what stands before white space with what
@@ -57,22 +94,18 @@ def tokenize(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
     end = np.insert(words.end, last, words.offsets[1:])
     chunks = words.first + np.arange(len(words.first))
     start[chunks[:-1]] = words.offsets[:-1]
-    order, first = groups(range_hashes(BYTE_CODES[words.data], start, end))
+    names = range_hashes(BYTE_CODES[words.data], start, end)
+    order, first = groups(names)
     at, raw = order[first], words.data.tobytes()
-    found, spans = [], list(zip(start[at].tolist(), end[at].tolist()))
-    for k in range(0, len(spans), 10_000):  # the library's results are large; only the ids are kept
-        chunk_texts = [raw[a:b].decode("utf-8", "replace") for a, b in spans[k : k + 10_000]]
-        found += [x.ids for x in tokenizer.encode_batch(chunk_texts, add_special_tokens=False)]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-    ids = np.fromiter((i for x in found for i in x), np.uint32, offsets[-1])
     chunk = np.empty(len(start), np.int64)
-    chunk[order] = np.cumsum(first) - 1
+    chunk[order] = known.find(names[at], raw, start[at], end[at])[np.cumsum(first) - 1]
+    offsets, ids = known.offsets, known.ids
     flat = ids[ranges(offsets[chunk], offsets[chunk + 1])]
     size = np.concatenate([[0], np.cumsum(offsets[chunk + 1] - offsets[chunk])])[chunks]
     out = [flat[a:b] for a, b in zip(size, size[1:])]
     # Wide spaces may stand next to others; these texts are encoded whole.
     for text in {int(np.searchsorted(words.offsets, m.start(), side="right")) - 1 for m in _WIDE_SPACE.finditer(raw)}:
-        out[text] = np.array(tokenizer.encode(texts[text].as_py(), add_special_tokens=False).ids, np.uint32)
+        out[text] = np.array(known.tokenizer.encode(texts[text].as_py(), add_special_tokens=False).ids, np.uint32)
     return out
 
 
@@ -110,13 +143,13 @@ def write_tokens(docs: DataFrame, folder: str, id: str = "doc_id", text: str = "
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
 
     def write(batches):
-        library = _library(shared.value)
+        known = _known_words(shared.value)
         system, path = open_folder(folder)
         system.create_dir(path, recursive=True)
         name, out, first, total = f"{path}/{new_name('.tokens')}", None, None, 0
         names, texts, size = [], [], 0
         for part in (p for b in batches for p in slices(b, limit=4 << 20)):
-            for doc, ids in zip(part.column("id").to_pylist(), tokenize(library, part.column("text"))):
+            for doc, ids in zip(part.column("id").to_pylist(), tokenize(known, part.column("text"))):
                 out, first = out or system.open_output_stream(name), doc if first is None else first
                 names.append(doc)
                 texts.append(np.append(ids, np.uint32(end)))
