@@ -17,8 +17,6 @@ from re import _constants as op, _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.operators.joins import bounded
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -125,6 +123,21 @@ def _long_enough(rule: Rule) -> str:
     return f"{plain[1]}{plain[2]}{{{rule.least - len(plain[1])},}}" if plain else rule.pattern
 
 
+def _search(docs: DataFrame, id: str, text: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """(row, text, spans) per row of `docs`: all its columns, its text, and its secrets as find_secrets lists them."""
+    def words(of: Column) -> Column:
+        return F.coalesce(of.cast("string"), F.lit("")).alias("text")
+
+    everywhere = [r.kind for r in rules if frozenset() in trigram_query(r.pattern)]
+    likely = candidates(docs.select(F.col(id).alias("id"), words(F.col(text))), tuple(r for r in rules if r.kind not in everywhere))
+    found = (docs.select(F.struct("*").alias("row"), F.col(id).alias("id")).join(likely, "id", "left")
+             .select("row", "rules", words(F.col("row")[text])))
+    spans = [_spans(F.col("text"), r, n) if r.kind in everywhere else
+             F.when(F.array_contains("rules", r.kind), _spans(F.col("text"), r, n)) for n, r in enumerate(rules)]
+    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
+    return found.select("row", "text", F.array_sort(F.flatten(F.array(*(F.coalesce(s, none) for s in spans)))).alias("spans"))
+
+
 def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(id, text, spans) per row of `docs`, where spans lists (start, place, end, kind) by start, then rule.
 
@@ -133,14 +146,8 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules:
     rules may. A null text counts as empty. Rows that repeat an id must repeat
     its text.
     """
-    docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    everywhere = [r.kind for r in rules if frozenset() in trigram_query(r.pattern)]
-    found = docs.join(candidates(docs, tuple(r for r in rules if r.kind not in everywhere)), "id", "left")
-    spans = [_spans(F.col("text"), r, n) if r.kind in everywhere else
-             F.when(F.array_contains("rules", r.kind), _spans(F.col("text"), r, n)) for n, r in enumerate(rules)]
-    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
-    return found.select(F.col("id").alias(id), F.col("text").alias(text),
-                        F.array_sort(F.flatten(F.array(*(F.coalesce(s, none) for s in spans)))).alias("spans"))
+    found = _search(docs.select(id, text), id, text, rules)
+    return found.select(F.col("row")[id].alias(id), F.col("text").alias(text), "spans")
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
@@ -156,14 +163,15 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 
 def without_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", length: str = "n_chars") -> DataFrame:
-    """The documents with their secrets blotted out; all columns stay, and `length` counts the characters anew."""
-    found = find_secrets(docs.where(F.col(id).isNotNull()), id, text)
-    changed = (found.where(F.size("spans") > 0).groupBy(F.col(id).alias("secret_id"))
-               .agg(F.max(redact(F.col(text), F.col("spans"))).alias("secret_text")))
-    new = F.coalesce("secret_text", F.col(text))
-    columns = [F.when(F.col("secret_text").isNotNull(), F.char_length(new).cast(docs.schema[c].dataType)).otherwise(F.col(c)).alias(c)
-               if c == length else new.alias(c) if c == text else F.col(c) for c in docs.columns]
-    return docs.join(bounded(changed), F.col(id) == F.col("secret_id"), "left").select(*columns)
+    """The documents with their secrets blotted out; all columns stay, and `length` counts the characters anew.
+
+    Each row is changed where it was searched, so texts only move between executors.
+    """
+    changed = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).alias("changed")
+    new = {text: F.col("changed"), length: F.char_length("changed")}
+    return _search(docs, id, text, RULES).select("row", changed).select(*(
+        F.coalesce(new[f.name].cast(f.dataType), F.col("row")[f.name]).alias(f.name) if f.name in new else F.col("row")[f.name].alias(f.name)
+        for f in docs.schema))
 
 
 def secret_scan(spark, folder: str) -> DataFrame:
