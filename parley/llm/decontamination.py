@@ -39,6 +39,26 @@ def _items(benchmark: DataFrame, item: str, text: str, percent: int) -> DataFram
     return sets.withColumn("sketch", F.slice(F.array_sort("shingles"), 1, spare + 1))
 
 
+def _key(id: str, text: str) -> Column:
+    """Tells rows with different texts apart, also if they share an id or have none."""
+    return F.struct(F.col(id).alias("id"), F.xxhash64(F.col(text).cast("string")).alias("digest"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, id: str, text: str, item: str, item_text: str, percent: int) -> DataFrame:
+    """(key, item, n_shingles, n_found) as find_leaks finds them, per text."""
+    docs = docs.select(_key(id, text).alias("key"), F.col(text).cast("string").alias("text"))
+    items = materialize(_items(benchmark, item, item_text, percent))
+    sketches = items.select("item", F.explode("sketch").alias("shingle"))
+    inside = docs.select("key", _words(F.col("text")).alias("words")).select("key", F.explode(_shingles(F.col("words"))).alias("shingle"))
+    found = inside.join(bounded(sketches), "shingle").select("key", "item").distinct()
+    candidates = bounded(found.join(bounded(items.select("item", "shingles")), "item"))
+    suspects = (docs.join(candidates, "key").select("key", "item", "shingles", _words(F.col("text")).alias("words"))
+                .select("key", "item", "shingles", _shingles(F.col("words")).alias("present")))
+    overlap = F.size(F.array_intersect("shingles", "present"))
+    return (suspects.select("key", "item", F.size("shingles").alias("n_shingles"), overlap.alias("n_found"))
+            .where(F.col("n_found") * 100 >= F.col("n_shingles") * percent))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text", percent: int = 80) -> DataFrame:
     """(id, item, n_shingles, n_found): documents with at least `percent` of the item's distinct 5-word shingles.
@@ -46,23 +66,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     Words are compared without case and punctuation. An item of fewer than five
     words, or without a text, has no shingle and is never found; nor is
     anything in a null or empty text. Equal items are all reported. Rows that
-    repeat a document's id count once.
+    repeat a document's id count once, and so do all rows without an id.
     """
-    docs = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    items = materialize(_items(benchmark, item, item_text, percent))
-    sketches = items.select("item", F.explode("sketch").alias("shingle"))
-    inside = docs.select("id", _words(F.col("text")).alias("words")).select("id", F.explode(_shingles(F.col("words"))).alias("shingle"))
-    found = inside.join(bounded(sketches), "shingle").select("id", "item").distinct()
-    candidates = bounded(found.join(bounded(items.select("item", "shingles")), "item"))
-    suspects = (docs.join(candidates, "id").select("id", "item", "shingles", _words(F.col("text")).alias("words"))
-                .select("id", "item", "shingles", _shingles(F.col("words")).alias("present")))
-    overlap = F.size(F.array_intersect("shingles", "present"))
-    return (suspects.select("id", "item", F.size("shingles").alias("n_shingles"), overlap.alias("n_found"))
-            .groupBy("id", "item").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_found").alias("n_found"))
-            .where(F.col("n_found") * 100 >= F.col("n_shingles") * percent)
+    return (_leaks(docs, benchmark, id, text, item, item_text, percent).groupBy(F.col("key.id").alias("id"), "item")
+            .agg(F.max("n_shingles").alias("n_shingles"), F.max("n_found").alias("n_found"))
             .withColumnsRenamed({"id": id, "item": item}))
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
+                  item: str = "item_id", item_text: str = "text", percent: int = 80) -> DataFrame:
+    """The rows of `docs` whose text has no benchmark item, as find_leaks finds them."""
+    leaking = _leaks(docs, benchmark, id, text, item, item_text, percent).select(F.col("key").alias("leaking_key")).distinct()
+    return docs.join(bounded(leaking), _key(id, text) == F.col("leaking_key"), "left_anti")
+
+
 def benchmark_decontamination(spark, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with that item."""
     return find_leaks(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

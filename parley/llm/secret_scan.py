@@ -85,18 +85,22 @@ def trigram_query(pattern: str) -> set[frozenset[str]]:
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """(id, rules): per document of docs(id, text), the rules whose trigrams it has. Rules without trigrams are left out."""
-    terms = [(gram, f"{rule.kind}:{n}", len(grams), rule.kind)
-             for rule in rules for n, grams in enumerate(sorted(map(sorted, trigram_query(rule.pattern)))) for gram in grams]
+    """(key, rules): per key of docs(key, text), the rules whose trigrams it has. Rules without trigrams are left out.
+
+    Rows that share a key count as one text with the trigrams of all.
+    """
+    # Each trigram of a set has its own bit; of a very long set, a part that fits a long is enough to narrow the search.
+    terms = [(gram, f"{rule.kind}:{n}", 1 << bit, (1 << len(grams)) - 1, rule.kind)
+             for rule in rules for n, grams in enumerate(sorted(sorted(g)[:63] for g in trigram_query(rule.pattern)))
+             for bit, gram in enumerate(grams)]
     names = sorted({t[0] for t in terms})
-    lower = docs.select("id", F.lower("text").alias("text"))
-    index = lower.select("id", F.explode(F.array_compact(F.array(
+    lower = docs.select("key", F.lower("text").alias("text"))
+    index = lower.select("key", F.explode(F.array_compact(F.array(
         *(F.when(F.contains("text", F.lit(g)), F.lit(g)) for g in names)))).alias("trigram"))
     # The queries are as many as the rules make, so they fit every task.
-    query = docs.sparkSession.createDataFrame(terms, "trigram string, part string, size int, kind string")
-    return (index.join(F.broadcast(query), "trigram").groupBy("id", "part").agg(
-                F.count("*").alias("found"), F.first("size").alias("size"), F.first("kind").alias("kind"))
-            .where("found = size").groupBy("id").agg(F.collect_set("kind").alias("rules")))
+    query = docs.sparkSession.createDataFrame(terms, "trigram string, part string, bit long, whole long, kind string")
+    return (index.join(F.broadcast(query), "trigram").groupBy("key", "part", "whole", "kind").agg(F.bit_or("bit").alias("found"))
+            .where("found = whole").groupBy("key").agg(F.collect_set("kind").alias("rules")))
 
 
 def _spans(text: Column, rule: Rule, place: int) -> Column:
@@ -128,9 +132,11 @@ def _search(docs: DataFrame, id: str, text: str, rules: tuple[Rule, ...]) -> Dat
     def words(of: Column) -> Column:
         return F.coalesce(of.cast("string"), F.lit("")).alias("text")
 
+    # Rows without an id are told apart by their text. Should two keys agree by chance, more rules are tried than needed.
+    key = F.xxhash64(id, F.when(F.col(id).isNull(), words(F.col(text)))).alias("key")
     everywhere = [r.kind for r in rules if frozenset() in trigram_query(r.pattern)]
-    likely = candidates(docs.select(F.col(id).alias("id"), words(F.col(text))), tuple(r for r in rules if r.kind not in everywhere))
-    found = (docs.select(F.struct("*").alias("row"), F.col(id).alias("id")).join(likely, "id", "left")
+    likely = candidates(docs.select(key, words(F.col(text))), tuple(r for r in rules if r.kind not in everywhere))
+    found = (docs.select(F.struct("*").alias("row"), key).join(likely, "key", "left")
              .select("row", "rules", words(F.col("row")[text])))
     spans = [_spans(F.col("text"), r, n) if r.kind in everywhere else
              F.when(F.array_contains("rules", r.kind), _spans(F.col("text"), r, n)) for n, r in enumerate(rules)]
@@ -143,8 +149,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", rules:
 
     start and end count characters from 0; end is exclusive. place is the
     rule's place among `rules`. Matches of one rule don't overlap, those of two
-    rules may. A null text counts as empty. Rows that repeat an id must repeat
-    its text.
+    rules may. A null text counts as empty. Rows may repeat an id or have none.
     """
     found = _search(docs.select(id, text), id, text, rules)
     return found.select(F.col("row")[id].alias(id), F.col("text").alias(text), "spans")
