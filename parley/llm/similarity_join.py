@@ -1,4 +1,4 @@
-"""Find documents whose word n-grams mostly agree, and the groups they form.
+"""Find documents whose word n-grams mostly agree, the groups they form, and each document's number of links.
 
 Two documents link when the Jaccard similarity of their n-gram sets reaches a
 limit. The join orders all n-grams rare first. A document that links with
@@ -12,8 +12,9 @@ only documents with a common prefix n-gram are compared.
 2. The others are grouped by common prefix n-grams. Documents of one group meet
    in a task, or in several tasks by blocks if the group is large.
 3. There a document is compared with those that share a prefix n-gram and pass
-   the length, positional and suffix filters. Each pair is verified once.
-   Documents already known to belong together are not compared again.
+   the length, positional and suffix filters. This gives the groups, so
+   documents already known to belong together are not compared again.
+4. Within each group found, every document's links are counted, over all pairs.
 """
 
 from __future__ import annotations
@@ -144,6 +145,12 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                       "id long, n long, digest long, prefix array<long>, ngrams binary")
 
 
+def _ranges(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All numbers from a[i] to b[i] - 1, for one i after the other."""
+    size = b - a
+    return np.repeat(a - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
+
+
 def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The number of the group of each set; sets with a Jaccard similarity of `percent` or more share a group."""
     n = np.array([len(x) for x in sets])
@@ -165,10 +172,6 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     group, mark = np.full(len(sets), -1), np.zeros(len(often), bool)
     free = np.ones(len(sets), bool)
 
-    def ranges(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        size = b - a
-        return np.repeat(a - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-
     for seed in range(len(sets)):
         if not free[seed]:
             continue
@@ -176,7 +179,7 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
         while todo:
             one = todo.pop()
             mine = token[start[one] : start[one] + prefix[one]]
-            found = in_prefix[ranges(posting[mine], posting[mine + 1])]
+            found = in_prefix[_ranges(posting[mine], posting[mine + 1])]
             at = np.repeat(np.arange(len(mine)), posting[mine + 1] - posting[mine])
             keep = free[owner[found]]
             found, at = found[keep], at[keep]
@@ -195,7 +198,7 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
             if not len(other):
                 continue
             mark[token[start[one] : start[one + 1]]] = True
-            hits = mark[token[ranges(start[other], start[other + 1])]]
+            hits = mark[token[_ranges(start[other], start[other + 1])]]
             overlap = np.add.reduceat(hits.astype(np.int64), np.concatenate([[0], np.cumsum(n[other])[:-1]]))
             mark[token[start[one] : start[one + 1]]] = False
             linked = other[(100 + percent) * overlap >= percent * both]
@@ -204,14 +207,52 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def count_links(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
+    """Per set, the copies of all sets on other sides that have a Jaccard similarity of `percent` or more with it.
+
+    Sets are told apart by how they differ from the n-grams that most of them
+    have. Near copies differ in little, so a pair costs far less than its n-grams.
+    """
+    n = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), n)
+    _, token, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * often > len(sets))
+    place = np.full(len(often), -1)
+    place[usual] = np.arange(len(usual))
+    own = place[token] >= 0
+    lacks = np.ones((len(usual), len(sets)), bool)
+    lacks[place[token[own]], owner[own]] = False
+    what, who = np.nonzero(lacks)
+    missing = np.bincount(who, minlength=len(sets))
+    # The differences: usual n-grams that a set lacks, and others that it has.
+    what, who = np.concatenate([usual[what], token[~own]]), np.concatenate([who, owner[~own]])
+    order = np.argsort(what, kind="stable")
+    holders, first = who[order], np.searchsorted(what[order], np.arange(len(often) + 1))
+    order = np.argsort(who, kind="stable")
+    what, start = what[order], np.searchsorted(who[order], np.arange(len(sets) + 1))
+    links = np.zeros(len(sets), np.int64)
+    for one in range(len(sets)):
+        mine = what[start[one] : start[one + 1]]
+        shared = np.bincount(holders[_ranges(first[mine], first[mine + 1])], minlength=len(sets))
+        overlap = len(usual) - missing[one] - missing + shared
+        linked = (100 + percent) * overlap >= percent * (n[one] + n)
+        links[one] = copies[linked & (side != side[one])].sum()
+    return links
+
+
 def _links(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b) pairs that connect the linked documents of every group of `members(id, n, ngrams, component)`."""
+    """(a, b, n) for the linked documents of every group of `members(id, n, copies, ngrams, component)`.
+
+    The pairs (a, b) connect those that belong together; b may be a itself. The
+    sum of n over a document's rows is its number of links.
+    """
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks")).where("blocks > 1")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("sequence(0, blocks - 1)"))
     placed = (members.join(sizes, "component", "left").fillna(1, ["blocks"])
               .withColumn("block", block).withColumn("other", other)
-              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "ngrams"))
+              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                      "block", "id", "copies", "ngrams"))
 
     def compare(batches):
         rows = pa.Table.from_batches(batches)
@@ -219,20 +260,27 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
             return
         rows = rows.sort_by([("component", "ascending"), ("i", "ascending"), ("j", "ascending"), ("id", "ascending")]).combine_chunks()
         key = np.stack([rows.column(c).to_numpy() for c in ("component", "i", "j")])
-        ids, sets = rows.column("id").to_numpy(), rows.column("ngrams").combine_chunks()
+        ids, copies, block = (rows.column(c).to_numpy() for c in ("id", "copies", "block"))
+        ngrams = rows.column("ngrams").combine_chunks()
+        # Pairs within a block are counted where the block meets itself, and only there.
+        side = np.where(key[1] == key[2], np.arange(len(ids)), block)
         cuts = np.concatenate([[0], np.flatnonzero(np.any(key[:, 1:] != key[:, :-1], axis=0)) + 1, [len(ids)]])
         for a, b in zip(cuts[:-1], cuts[1:]):
-            group = a + link([np.frombuffer(x.as_buffer(), np.uint64) for x in sets[a:b]], percent)
-            linked = group != np.arange(a, b)
-            if linked.any():
-                yield pa.RecordBatch.from_pydict({"a": ids[a:b][linked], "b": ids[group][linked]})
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in ngrams[a:b]]
+            group = link(sets, percent)
+            order = np.argsort(group, kind="stable")
+            for one in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                if len(one) > 1:
+                    n = count_links([sets[i] for i in one], copies[a + one], side[a + one], percent)
+                    yield pa.RecordBatch.from_pydict({"a": ids[a + one], "b": ids[a + group[one]], "n": n})
 
-    return placed.repartition("component", "i", "j").mapInArrow(compare, "a long, b long")
+    return placed.repartition("component", "i", "j").mapInArrow(compare, "a long, b long, n long")
 
 
 def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
-    """(id, n_shingles, component_id) per document: documents linked directly or through others share a component.
+    """(id, n_shingles, component_id, n_links) per document: documents linked directly or through others share a component.
 
+    n_links is the number of other documents that the document itself links with.
     Words are compared with A-Z in lower case. component_id is the smallest id
     of the component. A null text or one without words has no n-grams and links
     with nothing. Rows without an id are left out, and rows that repeat an id
@@ -242,18 +290,22 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     profiles = materialize_table(_profiles(docs, size, percent), "ngram-profiles").dropDuplicates(["id"])
     # Equal sets count as one document, the one with the smallest id.
     whole = profiles.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    first = profiles.where("size(prefix) > 0").join(whole.select("id"), "id", "left_semi")
+    first = profiles.where("size(prefix) > 0").join(whole.select("id", "copies"), "id")
     prefix = first.select("id", F.explode("prefix").alias("ngram"))
     hubs = prefix.groupBy("ngram").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = components(prefix.join(hubs, "ngram").selectExpr("id a", "hub b"))
-    members = first.join(near.withColumnRenamed("node", "id"), "id").select("id", "n", "ngrams", "component")
-    linked = components(_links(members, percent)).withColumnRenamed("node", "id")
-    same = (whole.join(linked, "id", "left").where("copies > 1 or component is not null")
-            .select("digest", "n", F.coalesce("component", "id").alias("component")))
+    members = first.join(near.withColumnRenamed("node", "id"), "id").select("id", "n", "copies", "ngrams", "component")
+    links = materialize_table(_links(members, percent), "links")
+    linked = components(links.select("a", "b")).withColumnRenamed("node", "id")
+    counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
+    same = (whole.join(linked, "id", "left").join(counts, "id", "left").where("copies > 1 or component is not null")
+            .select("digest", "n", F.coalesce("component", "id").alias("component"),
+                    (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links")))
     return (profiles.select("id", "n", "digest").join(same, ["digest", "n"], "left")
-            .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+            .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
+                    F.coalesce("links", F.lit(0)).cast("long").alias("n_links")))
 
 
 def similarity_join(spark, folder: str) -> DataFrame:
-    """Groups of documents whose 4-word shingles agree to 85 percent or more."""
+    """Groups and numbers of links of documents whose 4-word shingles agree to 85 percent or more."""
     return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
