@@ -24,16 +24,18 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+", -1)
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of all runs of SHINGLE words."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE - 1), F.lit(0)))
-    return F.transform(starts, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, SHINGLE))))
+def _shingles(words: Column, size: int = SHINGLE) -> Column:
+    """Hashes of all runs of `size` words."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
+    return F.transform(starts, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, size))))
 
 
 def _items(benchmark: DataFrame, item: str, text: str, percent: int) -> DataFrame:
-    """(item, shingles, sketch) of the items with at least one shingle."""
+    """(item, size, shingles, sketch) of the items with words; a shingle has `size` words, all of them if the item is short."""
     words = benchmark.select(F.col(item).alias("item"), F.filter(_words(F.col(text).cast("string")), lambda w: w != "").alias("words"))
-    sets = words.select("item", F.array_distinct(_shingles(F.col("words"))).alias("shingles")).where("size(shingles) > 0")
+    size = F.least(F.size("words"), F.lit(SHINGLE)).alias("size")
+    shingles = F.coalesce(*(F.when(F.size("words") == k, _shingles(F.col("words"), k)) for k in range(1, SHINGLE)), _shingles(F.col("words")))
+    sets = words.select("item", size, F.array_distinct(shingles).alias("shingles")).where("size(shingles) > 0")
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")  # of the item's size class
     spare = F.floor(largest * (100 - percent) / 100).cast("int")
     return sets.withColumn("sketch", F.slice(F.array_sort("shingles"), 1, spare + 1))
@@ -48,14 +50,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, id: str, text: str, item: str,
     """(key, item, n_shingles, n_found) as find_leaks finds them, per text."""
     docs = docs.select(_key(id, text).alias("key"), F.col(text).cast("string").alias("text"))
     items = materialize(_items(benchmark, item, item_text, percent))
+    sizes = sorted(r[0] for r in items.select("size").distinct().collect()) or [SHINGLE]
+
+    def present(words: Column) -> Column:
+        return F.concat(*(_shingles(words, k) for k in sizes))
+
     sketches = items.select("item", F.explode("sketch").alias("shingle"))
-    inside = docs.select("key", _words(F.col("text")).alias("words")).select("key", F.explode(_shingles(F.col("words"))).alias("shingle"))
+    inside = docs.select("key", _words(F.col("text")).alias("words")).select("key", F.explode(present(F.col("words"))).alias("shingle"))
     found = inside.join(bounded(sketches), "shingle").select("key", "item").distinct()
     candidates = bounded(found.join(bounded(items.select("item", "shingles")), "item"))
     suspects = (docs.join(candidates, "key").select("key", "item", "shingles", _words(F.col("text")).alias("words"))
-                .select("key", "item", "shingles", _shingles(F.col("words")).alias("present")))
+                .select("key", "item", "shingles", present(F.col("words")).alias("present")))
     overlap = F.size(F.array_intersect("shingles", "present"))
+    # The condition comes after the grouping: before it, Spark would split the text anew for every word.
     return (suspects.select("key", "item", F.size("shingles").alias("n_shingles"), overlap.alias("n_found"))
+            .groupBy("key", "item").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_found").alias("n_found"))
             .where(F.col("n_found") * 100 >= F.col("n_shingles") * percent))
 
 
@@ -64,8 +73,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     """(id, item, n_shingles, n_found): documents with at least `percent` of the item's distinct 5-word shingles.
 
     Words are compared without case and punctuation. An item of fewer than five
-    words, or without a text, has no shingle and is never found; nor is
-    anything in a null or empty text. Equal items are all reported. Rows that
+    words is one shingle of all its words. An item without words is never found;
+    nor is anything in a null or empty text. Equal items are all reported. Rows that
     repeat a document's id count once, and so do all rows without an id.
     """
     return (_leaks(docs, benchmark, id, text, item, item_text, percent).groupBy(F.col("key.id").alias("id"), "item")
