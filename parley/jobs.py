@@ -336,6 +336,13 @@ def load_incremental(spark, folder):
     return incremental.labeled_messages(_load(spark, folder, "load_incremental"))
 
 
+def undo_last_load(spark, folder):
+    """Take the latest stored load back; every message left in the store with its label."""
+    store = open_store(spark, folder, "undo_last_load")
+    incremental.undo_last_load(store)
+    return incremental.labeled_messages(store)
+
+
 def load_and_analyze(spark, folder):
     """Load the waiting files, write the report next to the store, return the summary."""
     store = _load(spark, folder, "load_and_analyze")

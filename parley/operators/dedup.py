@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.operators.joins import bounded
+from parley.operators.joins import stored_among
 
 MESSAGE_COLUMNS = ("system_id", "from_id", "site_id", "timestamp")
 STATUS_COLUMNS = ("system_id", "from_id", "site_id", "status", "timestamp")
@@ -40,16 +40,14 @@ def dedup_kind(decoded: DataFrame, kind: str, order: Sequence[str]) -> DataFrame
     return first_arrival(events, ["system_id"], order, [c for c in columns if c != "system_id"])
 
 
-def absent_from(batch: DataFrame, stored_ids: DataFrame, key: str = "system_id",
+def absent_from(batch: DataFrame, stored_ids: Sequence[DataFrame], key: str = "system_id",
                 *, batch_materialized: bool = False) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not among ``stored_ids`` (exact comparison).
+    """Rows of ``batch`` whose ``key`` is in none of the tables ``stored_ids`` (exact comparison).
 
-    The batch is usually far smaller than the store, so first the stored id
-    column is semi-joined to the batch's ids -- broadcast when their count
-    allows, which scans the store's id column without shuffling it -- and only
-    the few hits are anti-joined to the batch.  With ``batch_materialized`` the
-    batch is already a checkpoint and is only counted, not copied again.
+    The batch is usually far smaller than the store, so the stored ids are first
+    reduced to those that the batch has (see ``stored_among``), and only these few
+    are anti-joined to the batch.  With ``batch_materialized`` the batch is
+    already a checkpoint and is only counted, not copied again.
     """
-    batch_ids = bounded(batch.select(key), derived=not batch_materialized)
-    hits = stored_ids.select(F.col(key)).join(batch_ids, key, "left_semi")
+    hits = stored_among(batch.select(key), stored_ids, derived=not batch_materialized)
     return batch.join(hits, key, "left_anti")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +54,20 @@ def remove_made(spark, made: list[str]) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
-def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def stored_among(keys: DataFrame, stored: Sequence[DataFrame], *, derived: bool = True) -> DataFrame:
+    """Those rows of the tables ``stored`` whose columns equal a row of ``keys``.
+
+    Few keys are broadcast, and the stored rows are not moved.  For more, each stored
+    table is joined on its own, so one that is bucketed by the keys stays where it is,
+    and the keys are what is held in memory, a partition at a time.
+    """
+    keys = bounded(keys, derived=derived, beyond="shuffle_hash")
+    found = [rows.select(*keys.columns).join(keys, keys.columns, "left_semi") for rows in stored]
+    return reduce(DataFrame.union, found)
+
+
+def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True, beyond: str | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged, or with the join hint ``beyond``.
 
     With ``derived`` the table is checkpointed first so that counting it does
     not compute it twice.  Beyond the bound the caller's join stays a shuffle
@@ -63,4 +78,4 @@ def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True)
         df = materialize(df)
     if df.count() <= limit:
         return F.broadcast(df)
-    return df
+    return df.hint(beyond) if beyond else df

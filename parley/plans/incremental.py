@@ -20,6 +20,7 @@ from parley.operators import metrics
 from parley.operators.joins import materialize, remove_made
 from parley.plans import load as plan
 from parley.plans import site_stats
+from parley.sources.key_index import SENDERS, extend_indexes
 from parley.sources.landing import landed_lines
 from parley.sources.store import Store
 
@@ -45,19 +46,21 @@ def waiting_files(store: Store, log_files: DataFrame, log_lines: DataFrame) -> D
 
 
 def next_load_id(store: Store, log_files: DataFrame) -> int:
-    registry = log_files.agg(F.max("load_id")).first()[0] or 0
+    undone = [n for n, _ in store.undone()]
+    registry = log_files.filter(~F.col("load_id").isin(undone)).agg(F.max("load_id")).first()[0] or 0
     return 1 + max(store.last_load_id(), registry)
 
 
 def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *,
-                     strict: bool = False, load_id: int | None = None,
+                     strict: bool = False, load_id: int | None = None, batch: str | None = None,
                      on_step: Callable[[str, int], None] | None = None) -> int:
     """Load the waiting lines as one load; return its number.
 
     ``strict`` refuses the load (raising LoadRefused, writing nothing) when a
     line is malformed or has a bad value; otherwise such lines are quarantined.
     ``load_id`` fixes the load number (a stream maps each batch to one); when
-    that load is already committed nothing is done.  ``on_step`` is called with
+    that load is already committed nothing is done.  ``batch`` names the stream
+    batch and is kept with the commit.  ``on_step`` is called with
     the name of each step and the load number once the step's rows are durably
     written (for progress reporting).
     """
@@ -102,15 +105,29 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     store.write("chats", n, labels)
     step("chats")
     stats = site_stats.load_stats(written_messages, written_statuses, store.read_load("chats", n),
-                                  state.messages, state.statuses)
+                                  state.stored_keys(SENDERS, "message"), state.stored_keys(SENDERS, "status"))
     store.write("site_stats", n, stats)
     step("site_stats")
-    store.commit(n)
+    store.commit(n, batch=batch)
     step("commit")
+    extend_indexes(store)
     remove_made(store.spark, load.made)
     return n
 
 
+def undo_last_load(store: Store) -> int:
+    """Take the latest load back out of the store; return its number, or 0 if there is none.
+
+    Its events and labels go, its files wait to be loaded again, and messages that only
+    it labeled are unlabeled again.  The next load gets the number anew.
+    """
+    if not store.last_load_id():
+        return 0
+    commit = store.committed()[-1]
+    store.take_back(commit)
+    return commit.load_id
+
+
 def labeled_messages(store: Store) -> DataFrame:
     """Every stored message with its label: system_id, from_id, site_id, timestamp,
     load_id, chat and label_load_id (null while unlabeled)."""

@@ -16,6 +16,7 @@ checkpointed once so that the lines are parsed a single time.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from parley.operators import dedup, presence, validate
 from parley.operators.joins import bounded, materialize_table
+from parley.sources.key_index import EVENT_IDS, KeyIndex
 from parley.sources.landing import ARRIVAL_COLUMNS
 
 JUDGED_COLUMNS = ("file_id", "line_no", "landed_at", "reason", "kind", "system_id",
@@ -40,6 +42,13 @@ class StoreState:
     # Stored messages without a label.  None means: find them with an anti join
     # of messages and chats.
     unlabeled: DataFrame | None = None
+    # Tables of the stored keys of an index and event kind.  None means: the event tables themselves.
+    keys: Callable[[KeyIndex, str], Sequence[DataFrame]] | None = None
+
+    def stored_keys(self, index: KeyIndex, kind: str) -> Sequence[DataFrame]:
+        if self.keys is not None:
+            return self.keys(index, kind)
+        return [(self.messages if kind == "message" else self.statuses).select(*index.keys)]
 
     def unlabeled_messages(self) -> DataFrame:
         if self.unlabeled is not None:
@@ -108,14 +117,14 @@ class LoadPlan:
 
     def new_messages(self) -> DataFrame:
         """Messages the load adds: system_id, from_id, site_id, timestamp, load_id."""
-        fresh = dedup.absent_from(self.first_messages(), self.state.messages.select("system_id"),
+        fresh = dedup.absent_from(self.first_messages(), self.state.stored_keys(EVENT_IDS, "message"),
                                   batch_materialized=True)
         return fresh.select("system_id", "from_id", "site_id", "timestamp",
                             F.lit(self.load_id).cast("long").alias("load_id"))
 
     def new_statuses(self) -> DataFrame:
         """Statuses the load adds: system_id, from_id, site_id, status, timestamp, load_id."""
-        fresh = dedup.absent_from(self.first_statuses(), self.state.statuses.select("system_id"),
+        fresh = dedup.absent_from(self.first_statuses(), self.state.stored_keys(EVENT_IDS, "status"),
                                   batch_materialized=True)
         return fresh.select("system_id", "from_id", "site_id", "status", "timestamp",
                             F.lit(self.load_id).cast("long").alias("load_id"))

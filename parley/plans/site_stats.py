@@ -11,39 +11,39 @@ table:
 
 Sums (and the minimum of first_online) over the loads up to N give the site
 summary as of load N exactly, and the first online time every label needs.
-Finding first-time senders scans only the stored (site_id, from_id) columns,
-semi-joined to the load's own senders, which are broadcast when few enough;
-the store is not shuffled.
+First-time senders are found among the stored (site_id, from_id) pairs without
+shuffling the store (see ``parley.operators.joins.stored_among``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.operators.joins import bounded
+from parley.operators.joins import stored_among
 
 COUNT_COLUMNS = ("events", "chats", "emails", "new_operators", "new_visitors")
 
 
-def _new_senders(batch: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+def _new_senders(batch: DataFrame, stored: Sequence[DataFrame], name: str) -> DataFrame:
     """site_id and the number of (site_id, from_id) pairs of ``batch`` absent from ``stored``.
 
     ``batch`` is a load's rows as written, cheap to read twice, so its pairs are
     counted directly rather than checkpointed before the size check.
     """
-    pairs = bounded(batch.select("site_id", "from_id").distinct(), derived=False)
-    seen = stored.select("site_id", "from_id").join(pairs, ["site_id", "from_id"], "left_semi")
+    pairs = batch.select("site_id", "from_id").distinct()
+    seen = stored_among(pairs, stored, derived=False)
     return (pairs.join(seen, ["site_id", "from_id"], "left_anti")
             .groupBy("site_id").agg(F.count(F.lit(1)).alias(name)))
 
 
 def load_stats(messages: DataFrame, statuses: DataFrame, labels: DataFrame,
-               stored_messages: DataFrame, stored_statuses: DataFrame) -> DataFrame:
+               stored_visitors: Sequence[DataFrame], stored_operators: Sequence[DataFrame]) -> DataFrame:
     """site_stats rows of one load: the rows it stored (messages, statuses, labels) against the
-    rows stored before it."""
+    (site_id, from_id) pairs stored before it."""
     events = (messages.select("site_id").unionByName(statuses.select("site_id"))
               .groupBy("site_id").agg(F.count(F.lit(1)).alias("events")))
     online = statuses.filter(F.col("status")).groupBy("site_id").agg(F.min("timestamp").alias("first_online"))
@@ -52,8 +52,8 @@ def load_stats(messages: DataFrame, statuses: DataFrame, labels: DataFrame,
         labels.groupBy("site_id").agg(F.count_if(F.col("chat")).alias("chats"),
                                       F.count_if(~F.col("chat")).alias("emails")),
         online,
-        _new_senders(statuses, stored_statuses, "new_operators"),
-        _new_senders(messages, stored_messages, "new_visitors"),
+        _new_senders(statuses, stored_operators, "new_operators"),
+        _new_senders(messages, stored_visitors, "new_visitors"),
     ]
     joined = reduce(lambda a, b: a.join(b, "site_id", "full"), parts)
     return joined.select("site_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
@@ -63,7 +63,7 @@ def load_stats(messages: DataFrame, statuses: DataFrame, labels: DataFrame,
 def full_stats(messages: DataFrame, statuses: DataFrame, chats: DataFrame) -> DataFrame:
     """site_stats rows standing for a whole store at once (every sender is new)."""
     none = messages.sparkSession.createDataFrame([], "site_id long, from_id string")
-    return load_stats(messages, statuses, chats, none, none)
+    return load_stats(messages, statuses, chats, [none], [none])
 
 
 def summary_from_stats(stats: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ Layout under the store's root folder::
     quarantine/load_id=N/...              lines a load set aside, with the reason
     files/load_id=N/...                   landed files a load took in
     _loads/load_id=N/...                  commit marker, written last
+    _undone/N-<mark>                      names a commit that was taken back
+    _keys/...                             stored keys by bucket (see parley.sources.key_index)
 
 Load N writes each of its partitions in overwrite mode, so a load that stopped
 part way and is run again replaces whatever it wrote before instead of adding to
@@ -17,6 +19,9 @@ it.  Readers only see loads whose marker exists, and a load only reads earlier
 loads, so a stopped load is invisible and a retried one computes the same rows.
 One writer at a time is assumed.
 
+Taking the latest load back needs one step, too: a file that names the mark of its
+commit. The next load has the same number and another mark.
+
 A store can also be opened over existing tables (``Store.over``): their loads
 count as committed and are read where they are, never rewritten, and new loads
 go under the store's root.
@@ -24,21 +29,38 @@ go under the store's root.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley import schemas
 from parley.plans.load import StoreState
+from parley.sources import key_index
 
 LOADS = T.StructType([
     T.StructField("kind", T.StringType()),
     # Least load_id of a stored message without a label after this load; null if none.
     T.StructField("unlabeled_from", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    # Tells this commit from others under the same number.
+    T.StructField("mark", T.StringType()),
+    # The stream batch that the load stands for; null if it was made by hand.
+    T.StructField("batch", T.StringType()),
     T.StructField("load_id", T.LongType()),
 ])
 
+_BASE_MARK = "base"
+
+
+class Commit(NamedTuple):
+    load_id: int
+    unlabeled_from: int | None = None
+    mark: str = ""
+    batch: str | None = None
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -64,7 +86,15 @@ class Store:
         self.root = root.rstrip("/")
         self.base = dict(base or {})
         self._base_loads: tuple[int, int | None] | None = None
-        self._committed: list[tuple[int, int | None]] | None = None
+        self._committed: list[Commit] | None = None
+        self._hide_undone_base()
+
+    def _hide_undone_base(self) -> None:
+        """Leave out the base loads that were taken back, which are always the latest ones."""
+        undone = [n for n, mark in self.undone() if mark == _BASE_MARK] if self.base else []
+        if undone:
+            self.base = {name: rows.filter(F.col("load_id") < F.lit(min(undone))) for name, rows in self.base.items()}
+            self._base_loads = None
 
     @classmethod
     def over(cls, spark: SparkSession, root: str, messages: DataFrame, statuses: DataFrame,
@@ -117,25 +147,44 @@ class Store:
         """Committed loads: kind, unlabeled_from, committed_at, load_id."""
         return self._read_all("_loads", LOADS)
 
-    def committed(self) -> list[tuple[int, int | None]]:
-        """(load_id, unlabeled_from) of the committed loads, in load order (one row per load).
+    def committed(self) -> list[Commit]:
+        """The committed loads, in load order (one row per load).
 
         The base tables, if any, appear as one entry: their greatest load.
         """
         if self._committed is None:
+            self._committed = []
             if path_exists(self.spark, self.table_path("_loads")):
-                rows = self.loads().select("load_id", "unlabeled_from").orderBy("load_id").collect()
-                self._committed = [(r.load_id, r.unlabeled_from) for r in rows]
-            else:
-                self._committed = []
+                undone = set(self.undone())
+                rows = self.loads().select("load_id", "unlabeled_from", F.coalesce("mark", F.lit("")), "batch").orderBy("load_id").collect()
+                self._committed = [Commit(*r) for r in rows if (r[0], r[2]) not in undone]
         own = list(self._committed)
         if self.base:
-            return [self.base_loads()] + own
+            return [Commit(*self.base_loads(), mark=_BASE_MARK)] + own
         return own
 
     def last_load_id(self) -> int:
         done = self.committed()
-        return done[-1][0] if done else 0
+        return done[-1].load_id if done else 0
+
+    def batch_of(self, load_id: int) -> str | None:
+        """The stream batch that a committed load stands for."""
+        return next((c.batch for c in self.committed() if c.load_id == load_id), None)
+
+    def undone(self) -> list[tuple[int, str]]:
+        """(load_id, mark) of every commit that was taken back."""
+        names = (name.partition("-") for name in self.finished(self.table_path("_undone")))
+        return [(int(n), mark) for n, _, mark in names]
+
+    def finished(self, folder: str) -> list[str]:
+        """The names noted in ``folder`` with ``finish``."""
+        path, fs = _hadoop_path(self.spark, folder)
+        return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+    def finish(self, folder: str, name: str) -> None:
+        """Note in ``folder`` that the step ``name`` is complete: an empty file, there or not there."""
+        path, fs = _hadoop_path(self.spark, f"{folder}/{name}")
+        fs.create(path, True).close()
 
     def read(self, table: str, through: int | None = None) -> DataFrame:
         """Rows of ``table`` from committed loads up to ``through`` (default: all committed).
@@ -214,9 +263,9 @@ class Store:
 
     def state(self, through: int | None = None) -> StoreState:
         """The store as load ``through + 1`` sees it."""
-        done = [(n, u) for n, u in self.committed() if through is None or n <= through]
-        last = done[-1][0] if done else 0
-        unlabeled_from = done[-1][1] if done else None
+        done = [c for c in self.committed() if through is None or c.load_id <= through]
+        last = done[-1].load_id if done else 0
+        unlabeled_from = done[-1].unlabeled_from if done else None
         messages = self.read("messages", last)
         chats = self.read("chats", last)
         if unlabeled_from is None:
@@ -228,7 +277,8 @@ class Store:
             labeled = chats.filter(recent).select(F.col("message_id").alias("system_id"))
             unlabeled = messages.filter(recent).join(labeled, "system_id", "left_anti")
         return StoreState(messages=messages, statuses=self.read("statuses", last), chats=chats,
-                          last_load_id=last, unlabeled=unlabeled)
+                          last_load_id=last, unlabeled=unlabeled,
+                          keys=lambda index, kind: key_index.stored_keys(self, index, kind, last))
 
     # -- writing -----------------------------------------------------------
     def write(self, table: str, load_id: int, rows: DataFrame) -> None:
@@ -237,23 +287,41 @@ class Store:
         (rows.select(*columns).write.mode("overwrite")
          .parquet(self.partition_path(table, load_id)))
 
-    def commit(self, load_id: int, kind: str = "load", unlabeled_from: int | None = None) -> None:
+    def commit(self, load_id: int, kind: str = "load", unlabeled_from: int | None = None, batch: str | None = None) -> None:
         """Publish load ``load_id``: from now on readers see its rows."""
+        commit = Commit(load_id, unlabeled_from, uuid4().hex, batch)
         marker = self.spark.createDataFrame(
-            [(kind, unlabeled_from)], "kind string, unlabeled_from long"
+            [(kind, unlabeled_from, commit.mark, batch)], "kind string, unlabeled_from long, mark string, batch string"
         ).withColumn("committed_at", F.current_timestamp())
-        marker.write.mode("overwrite").parquet(self.partition_path("_loads", load_id))
-        if self._committed is not None and all(n < load_id for n, _ in self._committed):
-            self._committed.append((load_id, unlabeled_from))
+        marker.coalesce(1).write.mode("overwrite").parquet(self.partition_path("_loads", load_id))
+        if self._committed is not None and all(c.load_id < load_id for c in self._committed):
+            self._committed.append(commit)
         else:
             self._committed = None
 
+    def take_back(self, commit: Commit) -> None:
+        """Hide the latest load from all readers, then empty its partitions.
+
+        Should this stop before the end, the load is either still there in full, or gone
+        with some of its files left behind, which nobody reads and the next load replaces.
+        """
+        self.finish(self.table_path("_undone"), f"{commit.load_id}-{commit.mark}")
+        self.refresh()
+        if commit.mark == _BASE_MARK:
+            self._hide_undone_base()
+            return
+        for table, schema in schemas.STORE_TABLES.items():
+            self.write(table, commit.load_id, self.spark.createDataFrame([], schema))
+
     def is_committed(self, load_id: int) -> bool:
         if self.base and load_id <= self.base_loads()[0]:
             return True
         # The marker's one file appears when its write is complete, the folder before.
         path, fs = _hadoop_path(self.spark, f"{self.partition_path('_loads', load_id)}/part-*")
-        return bool(fs.globStatus(path))
+        if not fs.globStatus(path) or load_id not in [n for n, _ in self.undone()]:
+            return bool(fs.globStatus(path))
+        self.refresh()  # committed again since it was taken back?
+        return load_id in [c.load_id for c in self.committed()]
 
     def refresh(self) -> None:
         """Forget the cached list of committed loads (after another writer committed)."""
