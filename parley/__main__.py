@@ -1,14 +1,17 @@
 """Command line: load landed log files into a store, report on it, or keep it current.
 
     python -m parley load             --store S --registry R [--strict]
-    python -m parley load             --store S --files PATH... [--strict]
+    python -m parley load             --store S --files PATH... [--type gzip|txt] [--strict]
+    python -m parley undo             --store S
     python -m parley analyze          --store S --report OUT
     python -m parley load-and-analyze --store S --registry R --report OUT [--strict]
     python -m parley stream           --store S --registry R --landing DIR --checkpoint C
 
 ``--registry`` is a Parquet table with the log_files columns whose ``path`` is
-where each landed file (plain, or gzip when it ends in ``.gz``) can be read.
-``--files`` names log files or globs instead, and loads all of them.
+where each landed file can be read.
+``--files`` names log files or globs instead, and loads all of them, in the order
+named if ``--type`` says how they are compressed.  Else this goes by their suffix, and
+they are loaded by age.  ``undo`` takes the latest load back out of the store.
 Run it with spark-submit on a cluster; the session comes from there.
 """
 
@@ -31,14 +34,15 @@ from parley.streaming import ingest
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parley", description=__doc__.split("\n\n")[0])
     modes = parser.add_subparsers(dest="mode", required=True)
-    for mode in ("load", "analyze", "load-and-analyze", "stream"):
+    for mode in ("load", "analyze", "load-and-analyze", "stream", "undo"):
         sub = modes.add_parser(mode)
         sub.add_argument("--store", required=True, help="root folder of the event store")
-        if mode != "analyze":
+        if mode not in ("analyze", "undo"):
             source = sub.add_mutually_exclusive_group(required=True)
             source.add_argument("--registry", help="Parquet registry of landed files")
             if mode != "stream":
                 source.add_argument("--files", nargs="+", help="log files to load, by path or glob")
+                sub.add_argument("--type", choices=("gzip", "txt"), help="what --files are, whatever their names")
         if mode in ("analyze", "load-and-analyze"):
             sub.add_argument("--report", required=True, help="folder for the report lines")
         if mode in ("load", "load-and-analyze"):
@@ -64,7 +68,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.mode in ("load", "load-and-analyze"):
         taken = store.read("files")
         if args.files:
-            registry = logfiles.register(spark, args.files, taken.agg(F.max("file_id")).first()[0] or 0)
+            after = taken.agg(F.max("file_id")).first()[0] or 0
+            registry = (logfiles.register_as(spark, [(f, args.type) for f in args.files], after) if args.type
+                        else logfiles.register(spark, args.files, after))
         else:  # files of earlier loads may be gone, and need no second look
             registry = read_registry().join(taken.select("file_id"), "file_id", "left_anti")
         lines = logfiles.read_registered(spark, registry)
@@ -78,6 +84,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"loaded as load {load_id}", file=sys.stderr)
     if args.mode in ("analyze", "load-and-analyze"):
         incremental.write_report(incremental.store_summary(store), args.report)
+    if args.mode == "undo":
+        print(f"took back load {incremental.undo_last_load(store)}", file=sys.stderr)
     if args.mode == "stream":
         query = ingest.start_ingest(spark, store, args.landing, read_registry, args.checkpoint,
                                     available_now=not args.watch)

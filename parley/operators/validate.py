@@ -42,17 +42,18 @@ def spread_narrow_input(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def judge(lines: DataFrame) -> DataFrame:
+def judge(lines: DataFrame, spread: bool = True) -> DataFrame:
     """Add ``reason`` and the decoded event columns to a DataFrame with a ``value`` column.
 
     Decoded columns (kind, system_id, from_id, site_id, status, timestamp) are
     only meaningful where reason is 'ok'; ``route_kind`` is the kind of every
     line that is a JSON object (null when ``type`` is absent).  Other input
-    columns pass through unchanged.
+    columns pass through unchanged.  Without ``spread``, the lines are judged in
+    the partitions that they come in.
     """
     apply_required_conf(lines.sparkSession)
     passthrough = [c for c in lines.columns]
-    parsed = spread_narrow_input(lines).withColumn("_ev", E.parse_object(F.col("value")))
+    parsed = (spread_narrow_input(lines) if spread else lines).withColumn("_ev", E.parse_object(F.col("value")))
     members = parsed.select(
         *passthrough, "_ev",
         F.col("_ev.type").alias("_type"),

@@ -11,17 +11,19 @@ stopped at any point ends exactly as one uninterrupted load would.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from parley.operators import metrics
+from parley.operators import metrics, validate
 from parley.operators.joins import materialize, remove_made
 from parley.plans import load as plan
 from parley.plans import site_stats
+from parley.sources import logfiles
 from parley.sources.key_index import SENDERS, extend_indexes
-from parley.sources.landing import landed_lines
+from parley.sources.landing import waiting_lines
 from parley.sources.store import Store
 
 REFUSED_REASONS = ("malformed", "bad_value")
@@ -38,11 +40,13 @@ class LoadRefused(Exception):
 
 
 def waiting_files(store: Store, log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """Registry rows of the files that have lines and that no committed load took yet."""
+    """Registry rows of the files that have lines and that no committed load took yet.
+
+    A file with lines that the registry lacks has a row, too, with nothing but its file_id.
+    """
     taken = store.read("files").select("file_id")
     with_lines = log_lines.select("file_id").distinct()
-    return (log_files.join(with_lines, "file_id", "left_semi")
-            .join(taken, "file_id", "left_anti"))
+    return with_lines.join(taken, "file_id", "left_anti").join(log_files, "file_id", "left")
 
 
 def next_load_id(store: Store, log_files: DataFrame) -> int:
@@ -74,10 +78,10 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
         return n
     state = store.state(through=n - 1)
     files = materialize(waiting_files(store, log_files, log_lines))
-    # Every line is taken unless an earlier load took its file (a line whose file
-    # is missing from the registry is still taken).
-    lines = log_lines.join(store.read("files").select("file_id"), "file_id", "left_anti")
-    load = plan.plan_load(state, landed_lines(files, lines), n, files)
+    # The waiting files are few, so their lines are picked without moving any.
+    lines = waiting_lines(files, validate.spread_narrow_input(log_lines))
+    files = files.filter(F.col("path").isNotNull())
+    load = plan.plan_load(state, lines, n, files, spread=False)
 
     if strict:
         refused = (load.judged.filter(F.col("reason").isin(*REFUSED_REASONS))
@@ -115,6 +119,23 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     return n
 
 
+def load_paths(store: Store, paths: Iterable[str | tuple[str, str]], **options) -> int:
+    """Load the log files that ``paths`` name as one load; return its number.
+
+    For users without a registry of landed files.  A path may be a glob, and is gzip unless
+    a pair (path, 'txt') says otherwise.  Lines arrive in the order in which the files are
+    named.  A path without a file stops the load before it begins.  ``options`` are those of
+    ``load_incremental``.
+    """
+    taken = store.read("files").agg(F.max("file_id")).first()[0] or 0
+    registry = logfiles.register_as(store.spark, paths, taken)
+    lines = logfiles.read_registered(store.spark, registry).persist(StorageLevel.MEMORY_AND_DISK)  # decompressed once
+    try:
+        return load_incremental(store, registry, lines, **options)
+    finally:
+        lines.unpersist()
+
+
 def undo_last_load(store: Store) -> int:
     """Take the latest load back out of the store; return its number, or 0 if there is none.
 

@@ -64,7 +64,7 @@ def greatest_load_id(*tables: DataFrame) -> int:
 
 
 def judge_lines(lines: DataFrame, keep_all_values: bool = False,
-                made: list[str] | None = None) -> DataFrame:
+                made: list[str] | None = None, spread: bool = True) -> DataFrame:
     """Judged lines (file_id, line_no, landed_at, reason, the decoded columns and value),
     written once as a Parquet table so that the lines are parsed a single time.
 
@@ -72,7 +72,7 @@ def judge_lines(lines: DataFrame, keep_all_values: bool = False,
     a file's path is not repeated on every line, so the table stays a small
     fraction of the input.
     """
-    judged = validate.judge(lines)
+    judged = validate.judge(lines, spread)
     value = F.col("value") if keep_all_values else F.when(F.col("reason") != "ok", F.col("value"))
     return materialize_table(judged.select(*[c for c in JUDGED_COLUMNS if c != "value"],
                                            value.alias("value")), "judged-lines", made)
@@ -130,11 +130,11 @@ class LoadPlan:
                             F.lit(self.load_id).cast("long").alias("load_id"))
 
 
-def plan_load(state: StoreState, lines: DataFrame, load_id: int, files: DataFrame) -> LoadPlan:
+def plan_load(state: StoreState, lines: DataFrame, load_id: int, files: DataFrame, spread: bool = True) -> LoadPlan:
     """Plan load ``load_id`` of ``lines`` (file_id, line_no, value, landed_at) onto ``state``;
-    ``files`` is the registry of the lines' files (file_id, path, ...)."""
+    ``files`` is the registry of the lines' files (file_id, path, ...).  ``spread`` as in validate.judge."""
     made: list[str] = []
-    return LoadPlan(load_id=load_id, judged=judge_lines(lines, made=made), state=state, files=files, made=made)
+    return LoadPlan(load_id=load_id, judged=judge_lines(lines, made=made, spread=spread), state=state, files=files, made=made)
 
 
 def new_labels(state: StoreState, new_messages: DataFrame, new_statuses: DataFrame,

@@ -37,6 +37,12 @@ def landed_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     return log_lines.join(files, "file_id", "left")
 
 
+def waiting_lines(waiting: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """The lines of the ``waiting`` files, like ``landed_lines``; other lines are left out."""
+    files = bounded(waiting.select(F.col("file_id").alias("_file"), "path", "compression", "landed_at"), derived=False)
+    return log_lines.join(files, F.col("file_id").eqNullSafe(F.col("_file"))).drop("_file")
+
+
 def scan_log(log_files: DataFrame, log_lines: DataFrame, compression: str) -> DataFrame:
     """Lines of the files with the given compression, with their arrival rank.
 

@@ -304,3 +304,45 @@ def test_result_independent_of_partitioning(spark, data_dir):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
+
+
+def test_files_are_read_as_stated_whatever_their_names(spark, scratch, monkeypatch):
+    monkeypatch.setattr(logfiles, "_INFLATED_BYTES", 1000)
+    # Made-up lines for the test, with blank ones, Unicode and a lone carriage return.
+    lines = [f'{{"id":"e{i}","note":"café — {i * 7919}"}}' for i in range(3000)] + ["", "a\rb", ""]
+    text = "\n".join(lines).encode()
+    contents = {
+        "log 1": ("gzip", gzip.compress(text[:5000]) + gzip.compress(text[5000:])), "log 2.gz": ("gzip", gzip.compress(text)),
+        "log 3.zst": ("gzip", gzip.compress(text)), "log 4": ("txt", text), "log 5.gz": ("txt", text),
+        "log 6": ("gzip", gzip.compress(b"")), "log 7": ("gzip", gzip.compress(b"one\n\n")),
+    }
+    for name, (_, data) in contents.items():
+        with open(os.path.join(scratch, name), "wb") as out:
+            out.write(data)
+    registry = logfiles.register_as(spark, [(os.path.join(scratch, n), kind) for n, (kind, _) in contents.items()], 10)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several blocks per file
+    try:
+        got = {}
+        for r in logfiles.read_registered(spark, registry).collect():
+            got.setdefault(r.file_id, {})[r.line_no] = r.value
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for file_id in range(11, 16):
+        assert [got[file_id][i] for i in sorted(got[file_id])] == lines[:-1], file_id
+        assert sorted(got[file_id]) == list(range(1, len(lines)))
+    assert 16 not in got and got[17] == {1: "one", 2: ""}
+
+
+def test_load_by_path(spark, scratch):
+    for name, events in (("b log", LOAD_B), ("a log", LOAD_A)):
+        with open(os.path.join(scratch, name), "wb") as out:
+            out.write(gzip.compress("\n".join(events).encode()))
+    store = Store(spark, os.path.join(scratch, "store"))
+    with pytest.raises(FileNotFoundError):
+        incremental.load_paths(store, [os.path.join(scratch, "* log"), os.path.join(scratch, "none*")])
+    assert store.last_load_id() == 0
+    assert incremental.load_paths(store, [os.path.join(scratch, "b log"), os.path.join(scratch, "* log")]) == 1
+    assert report(store) == ["1,messages=2,emails=0,operators=2,visitors=2"]
+    assert [r.path.rpartition("/")[2] for r in store.read("files").orderBy("file_id").collect()] == ["b log", "a log"]
+    assert incremental.load_paths(store, [os.path.join(scratch, "* log")]) == 2
+    assert store.read("messages").count() == 2 and store.read("chats").count() == 2
