@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley import schemas
-from parley.operators import audit, dedup, metrics, presence, validate
+from parley.operators import audit, dedup, metrics, presence, sessions, validate
 from parley.plans import incremental, load as plan
+from parley.plans.merge import merge_stores as merge
 from parley.plans.rebuild import rebuild_store
 from parley.session import apply_required_conf, work_dir
 from parley.sources import landing
@@ -26,6 +27,8 @@ from parley.sources.store import Store
 # Period of site_summary_between: March 2026, UTC.
 PERIOD_START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 PERIOD_END = datetime(2026, 4, 1, tzinfo=timezone.utc)
+# The load after which site_report_as_of_load shows the report.
+REPORTED_LOAD = 5
 
 _SCHEMAS = {
     "log_files": schemas.LOG_FILES,
@@ -132,6 +135,26 @@ def sites_never_online(spark, folder):
     return metrics.sites_never_online(table(spark, folder, "messages"), table(spark, folder, "statuses"))
 
 
+def operator_sessions(spark, folder):
+    return sessions.operator_sessions(table(spark, folder, "statuses"))
+
+
+def site_coverage_gaps(spark, folder):
+    return sessions.site_coverage_gaps(table(spark, folder, "messages"), table(spark, folder, "statuses"))
+
+
+def operators_online_at_message(spark, folder):
+    return sessions.operators_online_at_message(*_store_tables(spark, folder))
+
+
+def visitor_conversations(spark, folder):
+    return sessions.visitor_conversations(table(spark, folder, "messages"), table(spark, folder, "chats"))
+
+
+def visitor_cohorts(spark, folder):
+    return sessions.visitor_cohorts(table(spark, folder, "messages"))
+
+
 # -- per-site metrics -------------------------------------------------------------
 
 def site_summary(spark, folder):
@@ -142,6 +165,12 @@ def site_report(spark, folder):
     return metrics.site_report(site_summary(spark, folder))
 
 
+def site_report_as_of_load(spark, folder):
+    """The report as it stood right after load REPORTED_LOAD."""
+    stored = [rows.filter(F.col("load_id") <= REPORTED_LOAD) for rows in _store_tables(spark, folder)]
+    return metrics.site_report(metrics.site_summary(*stored))
+
+
 def analyze_stored(spark, folder):
     """The report over the stored tables and stored labels, reading no log.
 
@@ -408,3 +437,13 @@ def rebuild_store_from_logs(spark, folder):
     store = Store(spark, work_dir(spark, "rebuild_store_from_logs"))
     rebuild_store(store, table(spark, folder, "log_files"), table(spark, folder, "log_lines"))
     return incremental.labeled_messages(store)
+
+
+def merge_stores(spark, folder):
+    """A new store of the folder's stored events and those of a store rebuilt from its waiting files."""
+    first = open_store(spark, folder, "merge_first")
+    log_files = table(spark, folder, "log_files")
+    second = Store(spark, work_dir(spark, "merge_second"))
+    rebuild_store(second, log_files, table(spark, folder, "log_lines"))
+    merged = Store(spark, work_dir(spark, "merge_stores"))
+    return incremental.labeled_messages(merge(merged, first, second, incremental.next_load_id(first, log_files)))

@@ -12,15 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.report import report_line
-from parley.operators.joins import bounded
 
 COUNT_COLUMNS = ("emails", "chats", "operators", "visitors")
-# Relative standard deviation asked of the HyperLogLog++ sketches.  Five percent
-# relative error is then five standard deviations away.
-APPROX_RSD = 0.01
-# Sites whose estimate is at most this many senders are counted exactly; the
-# margin over 100 keeps every site with at most 100 senders among them.
-EXACT_BELOW = 400
+# A theta sketch keeps up to 2 ** 14 hashes. It is exact up to that many senders, and beyond
+# them its relative standard error is below 0.8 percent.
+SKETCH_LOG_ENTRIES = 14
 
 
 def label_counts(chats: DataFrame) -> DataFrame:
@@ -139,20 +135,11 @@ def operator_activity(statuses: DataFrame) -> DataFrame:
 def approx_distinct_senders(events: DataFrame, name: str) -> DataFrame:
     """site_id and an estimate of the distinct from_id per site, as a double.
 
-    A HyperLogLog++ sketch per site is merged across tasks without shuffling
-    senders.  Sites whose estimate is small are then counted exactly over just
-    their own rows, so every site with at most 100 senders is exact and larger
-    sites stay within a few percent.
+    One theta sketch per site is merged across tasks, so senders are not shuffled.  A
+    sketch with room for all senders of its site counts them exactly.
     """
-    estimate = events.groupBy("site_id").agg(
-        F.approx_count_distinct("from_id", APPROX_RSD).alias("_estimate"))
-    estimate = bounded(estimate)
-    small = estimate.filter(F.col("_estimate") <= EXACT_BELOW).select("site_id")
-    exact = (events.join(bounded(small), "site_id", "left_semi")
-             .groupBy("site_id").agg(F.count_distinct("from_id").alias("_exact")))
-    return (estimate.join(exact, "site_id", "left")
-            .select("site_id", F.greatest(F.coalesce(F.col("_exact"), F.col("_estimate")), F.lit(1))
-                    .cast("double").alias(name)))
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(from_id, {SKETCH_LOG_ENTRIES}))")
+    return events.groupBy("site_id").agg(F.greatest(sketch, F.lit(1)).cast("double").alias(name))
 
 
 def approx_site_summary(messages: DataFrame, statuses: DataFrame, chats: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ MAX_ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CROWDED_BUCKET = 256
 
 
-def _time_slices(rows: DataFrame, bucket_us: int, max_rows: int) -> DataFrame:
+def time_slices(rows: DataFrame, bucket_us: int, max_rows: int) -> DataFrame:
     """Add ``bucket`` (fixed-width time bucket) and ``slice`` (a finer cut of crowded buckets).
 
     A bucket of a site holding more than ``max_rows`` rows is cut into up to
@@ -117,7 +117,7 @@ def asof_last_online(messages: DataFrame, statuses: DataFrame,
             .unionByName(online_statuses(statuses).select(
                 F.lit(None).cast("string").alias("system_id"), "site_id", "timestamp",
                 F.col("timestamp").alias("online_ts"), F.lit(0).alias("side"))))
-    sliced = _time_slices(rows, bucket_us, max_rows_per_slice)
+    sliced = time_slices(rows, bucket_us, max_rows_per_slice)
 
     keys = ["site_id", "bucket", "slice"]
     per_slice = sliced.groupBy(*keys).agg(F.max("online_ts").alias("slice_last"))

@@ -178,6 +178,62 @@ SELECT coalesce(m.site_id, s.site_id) AS site_id, coalesce(m.hour, s.hour) AS ho
        coalesce(online_statuses, 0) AS online_statuses
 FROM m FULL JOIN s ON m.site_id = s.site_id AND m.hour = s.hour"""
 
+_SESSIONS = """
+WITH once AS (SELECT site_id, from_id, timestamp, bool_or(status) AS online FROM statuses GROUP BY ALL),
+ended AS (SELECT *, lead(timestamp) OVER (PARTITION BY site_id, from_id ORDER BY timestamp) AS ended FROM once),
+sessions AS (SELECT site_id, from_id, timestamp AS started, ended,
+                    lead(timestamp) OVER (PARTITION BY site_id, from_id ORDER BY timestamp) AS next_started
+             FROM ended WHERE online)
+"""
+
+OPERATOR_SESSIONS = _SESSIONS + "SELECT * FROM sessions"
+
+OPERATORS_ONLINE_AT_MESSAGE = _SESSIONS + """
+SELECT m.system_id, m.site_id, m.timestamp,
+       (SELECT count(DISTINCT s.from_id) FROM sessions s
+        WHERE s.site_id = m.site_id AND s.started <= m.timestamp
+          AND (s.ended > m.timestamp OR s.ended IS NULL)) AS operators, c.chat
+FROM messages m LEFT JOIN chats c ON c.message_id = m.system_id"""
+
+SITE_COVERAGE_GAPS = _SESSIONS + """,
+reach AS (SELECT site_id, started, max(coalesce(ended, 'infinity'::TIMESTAMP)) AS ended FROM sessions GROUP BY ALL),
+covered AS (SELECT site_id, started,
+                   max(ended) OVER (PARTITION BY site_id ORDER BY started) AS gap_start,
+                   lead(started) OVER (PARTITION BY site_id ORDER BY started) AS gap_end FROM reach),
+gaps AS (SELECT site_id, gap_start, gap_end FROM covered
+         WHERE gap_start < 'infinity'::TIMESTAMP AND (gap_end IS NULL OR gap_end > gap_start))
+SELECT g.site_id, g.gap_start, g.gap_end, count(m.system_id) AS messages, count(DISTINCT m.from_id) AS visitors
+FROM gaps g LEFT JOIN messages m ON m.site_id = g.site_id AND m.timestamp >= g.gap_start
+                                AND (m.timestamp < g.gap_end OR g.gap_end IS NULL)
+GROUP BY ALL"""
+
+VISITOR_CONVERSATIONS = """
+WITH gapped AS (
+  SELECT m.*, c.chat, coalesce(m.timestamp - lag(m.timestamp) OVER w > INTERVAL 24 HOUR, true) AS opens
+  FROM messages m LEFT JOIN chats c ON c.message_id = m.system_id
+  WINDOW w AS (PARTITION BY m.site_id, m.from_id ORDER BY m.timestamp, m.system_id)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY site_id, from_id ORDER BY timestamp, system_id) AS n FROM gapped)
+SELECT site_id, from_id, min(timestamp) AS started, max(timestamp) AS ended, count(*) AS messages,
+       count(*) FILTER (WHERE chat) AS chats, count(*) FILTER (WHERE NOT chat) AS emails
+FROM numbered GROUP BY site_id, from_id, n"""
+
+VISITOR_COHORTS = """
+WITH months AS (SELECT site_id, from_id, date_trunc('month', timestamp)::DATE AS month,
+                       min(date_trunc('month', timestamp)::DATE) OVER (PARTITION BY site_id, from_id) AS cohort FROM messages)
+SELECT site_id, cohort, month, count(DISTINCT from_id) AS visitors, count(*) AS messages FROM months GROUP BY ALL"""
+
+SITE_REPORT_AFTER_LOAD_5 = SITE_REPORT.replace("WITH sites", """
+WITH messages AS (SELECT * FROM main.messages WHERE load_id <= 5), statuses AS (SELECT * FROM main.statuses WHERE load_id <= 5),
+chats AS (SELECT * FROM main.chats WHERE load_id <= 5), sites""", 1)
+
+EVENTS_WITHOUT_LAST_LOAD = """
+WITH last AS (SELECT max(load_id) AS n FROM (SELECT load_id FROM messages UNION ALL SELECT load_id FROM statuses
+              UNION ALL SELECT load_id FROM chats UNION ALL SELECT load_id FROM log_files))
+SELECT m.system_id, m.from_id, m.site_id, m.timestamp, m.load_id, c.chat, c.load_id AS label_load_id
+FROM messages m LEFT JOIN (SELECT * FROM chats WHERE load_id < (SELECT n FROM last)) c ON c.message_id = m.system_id
+WHERE m.load_id < (SELECT n FROM last)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "site_summary": SITE_SUMMARY,
     "site_report": SITE_REPORT,
@@ -204,4 +260,11 @@ REFERENCE_SQL: dict[str, str] = {
     "pending_log_files": PENDING_LOG_FILES,
     "redelivered_files": REDELIVERED_FILES,
     "hourly_site_activity": HOURLY_SITE_ACTIVITY,
+    "operator_sessions": OPERATOR_SESSIONS,
+    "operators_online_at_message": OPERATORS_ONLINE_AT_MESSAGE,
+    "site_coverage_gaps": SITE_COVERAGE_GAPS,
+    "visitor_conversations": VISITOR_CONVERSATIONS,
+    "visitor_cohorts": VISITOR_COHORTS,
+    "site_report_as_of_load": SITE_REPORT_AFTER_LOAD_5,
+    "undo_last_load": EVENTS_WITHOUT_LAST_LOAD,
 }
