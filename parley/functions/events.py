@@ -33,6 +33,7 @@ _MEMBERS_TYPE = "struct<" + ",".join(f"`{m}`:variant" for m in EVENT_MEMBERS) +
 # Bare words that stand for numbers; they are outside strings, so whole strings follow up to the end of the line.
 _OUTSIDE_STRINGS = r'(?![\w.])(?=(?:[^"\\]|"(?:[^"\\]|\\.)*+")*+$)'
 _NOT_A_NUMBER = r"(?<![\w.+-])NaN" + _OUTSIDE_STRINGS
+_NUMBER = r"(?<![\w.+-])(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)" + _OUTSIDE_STRINGS
 _INFINITE = r"(?<![\w.+-])(-?Infinity)" + _OUTSIDE_STRINGS
 
 
@@ -98,8 +99,13 @@ def is_fraction(type_name: Column) -> Column:
 
 
 def id_text(value: Column, line: Column, name: str) -> Column:
-    """``as_text`` of the line's member ``name``, but a number with a fraction keeps it: 7.0 is not 7."""
-    written = F.from_json(line, f"`{name}` string")[name]
+    """``as_text`` of the line's member ``name``, but a number with a fraction or exponent is
+    taken as written: 1.50 stays 1.50 and 1e3 stays 1e3.
+
+    Reading such a number would lose its text, so the line is read again with all its numbers
+    in quotes.  Few lines have such ids, and only these pay for it.
+    """
+    written = F.from_json(F.regexp_replace(line, _NUMBER, '"$1"'), f"`{name}` string")[name]
     return F.when(is_fraction(json_type(value)), written).otherwise(as_text(value))
 
 

@@ -18,6 +18,15 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ABSENT = object()
 
 
+class Written(Decimal):
+    """A JSON number with a fraction or exponent, with its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _constant(name):
     return None if name == "NaN" else name
 
@@ -25,8 +34,8 @@ def _constant(name):
 def _text(value):
     if isinstance(value, str):
         return value
-    if isinstance(value, Decimal):
-        return repr(float(value))
+    if isinstance(value, Written):
+        return value.text
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
@@ -59,7 +68,7 @@ def _seconds(value):
 def judge_line(value: str) -> dict:
     """reason plus, for accepted lines, kind, system_id, from_id, site_id, status, timestamp."""
     try:
-        event = json.loads(value, parse_float=Decimal, parse_constant=_constant)
+        event = json.loads(value, parse_float=Written, parse_constant=_constant)
     except (ValueError, RecursionError):
         return {"reason": "malformed"}
     if not isinstance(event, dict):

@@ -78,8 +78,9 @@ def test_decoded_fields(spark):
 
 
 def test_fractional_numbers_keep_their_text(spark):
-    ids = ["7", "7.0", "7.5"]
-    lines = [f'{{"id":{i},"type":"message","from":{i},"site_id":7.9999999999999999999,"timestamp":1}}' for i in ids]
+    ids = ["7", "7.0", "7.5", "1.50", "0.10", "1e3", "-2.50E-07", "12345678901234567890.1234567890123456789"]
+    lines = [f'{{"id":{i},"type":"message","from":{i},"site_id":7.9999999999999999999,"timestamp":1,'
+             f'"data":{{"id":9.90,"message":"say \\"id\\": 3.50, {"x" * 20_000}"}}}}' for i in ids]
     rows = validate.decode_events(_lines(spark, lines)).orderBy("line_no").collect()
     assert [(r.system_id, r.from_id, r.site_id) for r in rows] == [(i, i, 7) for i in ids]
 
