@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.llm.labelled import HELD_OUT, SAMPLE, sample
-from parley.llm.words import map_slices, text_bytes
+from parley.llm.words import map_slices, slices, text_bytes
 
 FEATURES = 1 << 14
 
@@ -122,10 +122,12 @@ def keep_rated(docs: DataFrame, model: OrdinalModel, text: str = "text", least:
     """The rows of `docs` whose probability of grade 1 or better is `least` or more, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(pa.array(shared.value.tails(batch.column(text))[:, 0] >= least))
+    @F.arrow_udf("boolean")
+    def fits(texts: pa.Array) -> pa.Array:
+        pieces = slices(pa.RecordBatch.from_pydict({"text": texts}))
+        return pa.array(np.concatenate([np.zeros(0, bool), *(shared.value.tails(p.column("text"))[:, 0] >= least for p in pieces)]))
 
-    return map_slices(docs, keep, docs.schema, text)
+    return docs.where(fits(F.col(text).cast("string")))  # only the texts go to Python
 
 
 def model_for(docs: DataFrame, labels: DataFrame) -> OrdinalModel:

@@ -32,7 +32,7 @@ from parley.operators.joins import materialize_table
 # N-grams that more documents than this have are equally common.
 COMMON = 16
 # N-grams that meet in one task at most; a larger group of documents is compared block by block.
-BLOCK_NGRAMS = 8_000_000
+BLOCK_NGRAMS = 1_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -170,7 +170,7 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     in_prefix = in_prefix[np.argsort(token[in_prefix], kind="stable")]  # postings of the prefix n-grams
     posting = np.searchsorted(token[in_prefix], np.arange(len(often) + 1))
     group, mark = np.full(len(sets), -1), np.zeros(len(often), bool)
-    free = np.ones(len(sets), bool)
+    free, listed = np.ones(len(sets), bool), len(sets)
 
     for seed in range(len(sets)):
         if not free[seed]:
@@ -203,6 +203,10 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
             mark[token[start[one] : start[one + 1]]] = False
             linked = other[(100 + percent) * overlap >= percent * both]
             group[linked], free[linked] = seed, False
+            if 2 * free.sum() < listed:  # sets that are placed need not be found again
+                listed = free.sum()
+                in_prefix = in_prefix[free[owner[in_prefix]]]
+                posting = np.searchsorted(token[in_prefix], np.arange(len(often) + 1))
             todo += linked.tolist()
     return group
 
@@ -210,33 +214,47 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def count_links(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
     """Per set, the copies of all sets on other sides that have a Jaccard similarity of `percent` or more with it.
 
-    Sets are told apart by how they differ from the n-grams that most of them
-    have. Near copies differ in little, so a pair costs far less than its n-grams.
+    `side` is 0 or 1, or -1 for all sets if each is its own side. Sets are told apart by how
+    they differ from the n-grams that most of them have. Where two sets differ from these so
+    little that they must link, they are only counted, all at once. Other pairs can link only
+    if they share a difference, so only those that do are looked at.
     """
     n = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), n)
     _, token, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    usual = np.flatnonzero(2 * often > len(sets))
-    place = np.full(len(often), -1)
-    place[usual] = np.arange(len(usual))
-    own = place[token] >= 0
-    lacks = np.ones((len(usual), len(sets)), bool)
-    lacks[place[token[own]], owner[own]] = False
-    what, who = np.nonzero(lacks)
-    missing = np.bincount(who, minlength=len(sets))
+    usual = 2 * often > len(sets)
+    own = usual[token]
     # The differences: usual n-grams that a set lacks, and others that it has.
-    what, who = np.concatenate([usual[what], token[~own]]), np.concatenate([who, owner[~own]])
+    have = np.bincount(owner[own], minlength=len(sets))
+    place = np.cumsum(usual) - 1
+    lacking = np.flatnonzero(have < usual.sum())
+    edge = np.concatenate([[0], np.cumsum(have)])
+    mine, all_usual = place[token[own]], np.flatnonzero(usual)
+    lacks = [np.delete(all_usual, mine[edge[i] : edge[i + 1]]) for i in lacking]
+    what = np.concatenate([token[~own], *lacks])
+    who = np.concatenate([owner[~own], np.repeat(lacking, [len(x) for x in lacks])])
+    # Two sets link if excess + excess <= 2 * (100 + percent) * shared differences.
+    excess = (100 + percent) * np.bincount(who, minlength=len(sets)) - (100 - percent) * n
+
+    links = np.zeros(len(sets), np.int64)
+    for part in np.unique(side):
+        there = np.flatnonzero(side == part)
+        there = there[np.argsort(excess[there], kind="stable")]
+        total = np.concatenate([[0], np.cumsum(copies[there])])
+        asking = np.flatnonzero((side != part) | (side < 0))
+        links[asking] += total[np.searchsorted(excess[there], -excess[asking], side="right")]
+    links[(side < 0) & (excess <= 0)] -= copies[(side < 0) & (excess <= 0)]  # a set isn't its own partner
+
     order = np.argsort(what, kind="stable")
     holders, first = who[order], np.searchsorted(what[order], np.arange(len(often) + 1))
     order = np.argsort(who, kind="stable")
     what, start = what[order], np.searchsorted(who[order], np.arange(len(sets) + 1))
-    links = np.zeros(len(sets), np.int64)
-    for one in range(len(sets)):
+    for one in np.flatnonzero(excess + excess.max() > 0):
         mine = what[start[one] : start[one + 1]]
-        shared = np.bincount(holders[_ranges(first[mine], first[mine + 1])], minlength=len(sets))
-        overlap = len(usual) - missing[one] - missing + shared
-        linked = (100 + percent) * overlap >= percent * (n[one] + n)
-        links[one] = copies[linked & (side != side[one])].sum()
+        found = holders[_ranges(first[mine], first[mine + 1])]
+        found = found[(excess[found] > -excess[one]) & (found != one) & ((side[found] < 0) | (side[found] != side[one]))]
+        other, shared = np.unique(found, return_counts=True)
+        links[one] += copies[other[excess[one] + excess[other] <= 2 * (100 + percent) * shared]].sum()
     return links
 
 
@@ -254,27 +272,37 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
               .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                       "block", "id", "copies", "ngrams"))
 
-    def compare(batches):
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
-            return
-        rows = rows.sort_by([("component", "ascending"), ("i", "ascending"), ("j", "ascending"), ("id", "ascending")]).combine_chunks()
-        key = np.stack([rows.column(c).to_numpy() for c in ("component", "i", "j")])
+    def linked(rows: pa.Table):
+        """The links of one block with itself or with another."""
         ids, copies, block = (rows.column(c).to_numpy() for c in ("id", "copies", "block"))
-        ngrams = rows.column("ngrams").combine_chunks()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("ngrams")]
         # Pairs within a block are counted where the block meets itself, and only there.
-        side = np.where(key[1] == key[2], np.arange(len(ids)), block)
-        cuts = np.concatenate([[0], np.flatnonzero(np.any(key[:, 1:] != key[:, :-1], axis=0)) + 1, [len(ids)]])
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in ngrams[a:b]]
-            group = link(sets, percent)
-            order = np.argsort(group, kind="stable")
-            for one in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-                if len(one) > 1:
-                    n = count_links([sets[i] for i in one], copies[a + one], side[a + one], percent)
-                    yield pa.RecordBatch.from_pydict({"a": ids[a + one], "b": ids[a + group[one]], "n": n})
-
-    return placed.repartition("component", "i", "j").mapInArrow(compare, "a long, b long, n long")
+        within = rows.column("i")[0] == rows.column("j")[0]
+        side = np.full(len(ids), -1) if within else (block == block[0]).astype(np.int64)
+        group = link(sets, percent)
+        order = np.argsort(group, kind="stable")
+        for one in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(one) > 1:
+                n = count_links([sets[i] for i in one], copies[one], side[one], percent)
+                yield pa.RecordBatch.from_pydict({"a": ids[one], "b": ids[group[one]], "n": n})
+
+    def compare(batches):
+        """Rows come sorted, so one group at a time is held."""
+        held, now = [], None
+        for batch in batches:
+            key = np.stack([batch.column(c).to_numpy() for c in ("component", "i", "j")], axis=1)
+            cuts = [0, *(np.flatnonzero(np.any(key[1:] != key[:-1], axis=1)) + 1).tolist(), len(key)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if held and tuple(key[a]) != now:
+                    yield from linked(pa.Table.from_batches(held))
+                    held = []
+                held.append(batch.slice(a, b - a))
+                now = tuple(key[a])
+        if held:
+            yield from linked(pa.Table.from_batches(held))
+
+    together = placed.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "id")
+    return together.mapInArrow(compare, "a long, b long, n long")
 
 
 def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
