@@ -37,7 +37,8 @@ SERVICE_RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 20),
+    # Up to the end of the key, or just its first line if the text has no end.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)?", 20),
 )
 RULES = BASE_RULES + SERVICE_RULES
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from parley.llm.buckets import bucket_count, by_document, groups, meet, pack, unpack, values_of
 from parley.llm.components import components
 from parley.llm.words import find_words, map_slices, mix, slices, text_bytes
-from parley.operators.joins import materialize_table
+from parley.operators.joins import materialize_table, remove_made
 
 # N-grams that more documents than this have are equally common.
 COMMON = 16
@@ -151,21 +151,25 @@ def _ranges(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.repeat(a - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
 
 
-def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The number of the group of each set; sets with a Jaccard similarity of `percent` or more share a group."""
+def _tokens(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(size of each set, its number and a token for each of its n-grams, sets that have each token)."""
     n = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(len(sets)), n)
     _, token, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rare = np.empty(len(often), np.int64)
+    return n, np.repeat(np.arange(len(sets), dtype=np.int32), n), token.astype(np.int32), often
+
+
+def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The number of the group of each set; sets with a Jaccard similarity of `percent` or more share a group."""
+    n, owner, token, often = _tokens(sets)
+    rare = np.empty(len(often), np.int32)
     rare[np.argsort(often, kind="stable")] = np.arange(len(often))
-    order = np.lexsort((rare[token], owner))
-    token = rare[token][order]  # rare first within every set
+    token = np.sort(owner.astype(np.int64) << 32 | rare[token]).astype(np.int32)  # rare first within every set
     start = np.concatenate([[0], np.cumsum(n)])
-    place = np.arange(len(token)) - start[owner]
+    place = np.arange(len(token), dtype=np.int32) - start.astype(np.int32)[owner]
     prefix = n - (percent * n + 99) // 100 + 1
     # For the suffix filter: how many n-grams each set has in each stretch of the order.
     parts = np.zeros((len(sets), 16), np.int64)
-    np.add.at(parts, (owner, token * 16 // len(often)), 1)
+    np.add.at(parts, (owner, token // (len(often) // 16 + 1)), 1)
     in_prefix = np.flatnonzero(place < prefix[owner])
     in_prefix = in_prefix[np.argsort(token[in_prefix], kind="stable")]  # postings of the prefix n-grams
     posting = np.searchsorted(token[in_prefix], np.arange(len(often) + 1))
@@ -219,9 +223,7 @@ def count_links(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, pe
     little that they must link, they are only counted, all at once. Other pairs can link only
     if they share a difference, so only those that do are looked at.
     """
-    n = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(len(sets)), n)
-    _, token, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    n, owner, token, often = _tokens(sets)
     usual = 2 * often > len(sets)
     own = usual[token]
     # The differences: usual n-grams that a set lacks, and others that it has.
@@ -315,23 +317,27 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     count once. Other columns are not read.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
-    profiles = materialize_table(_profiles(docs, size, percent), "ngram-profiles").dropDuplicates(["id"])
+    made: list[str] = []
+    profiles = materialize_table(_profiles(docs, size, percent), "ngram-profiles", made).dropDuplicates(["id"])
     # Equal sets count as one document, the one with the smallest id.
     whole = profiles.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     first = profiles.where("size(prefix) > 0").join(whole.select("id", "copies"), "id")
     prefix = first.select("id", F.explode("prefix").alias("ngram"))
     hubs = prefix.groupBy("ngram").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    near = components(prefix.join(hubs, "ngram").selectExpr("id a", "hub b"))
+    near = components(prefix.join(hubs, "ngram").selectExpr("id a", "hub b"), made)
     members = first.join(near.withColumnRenamed("node", "id"), "id").select("id", "n", "copies", "ngrams", "component")
-    links = materialize_table(_links(members, percent), "links")
-    linked = components(links.select("a", "b")).withColumnRenamed("node", "id")
+    links = materialize_table(_links(members, percent), "links", made)
+    linked = components(links.select("a", "b"), made).withColumnRenamed("node", "id")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
     same = (whole.join(linked, "id", "left").join(counts, "id", "left").where("copies > 1 or component is not null")
             .select("digest", "n", F.coalesce("component", "id").alias("component"),
                     (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links")))
-    return (profiles.select("id", "n", "digest").join(same, ["digest", "n"], "left")
+    out = (profiles.select("id", "n", "digest").join(same, ["digest", "n"], "left")
             .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
                     F.coalesce("links", F.lit(0)).cast("long").alias("n_links")))
+    out = materialize_table(out, "similar-groups")
+    remove_made(docs.sparkSession, made)
+    return out
 
 
 def similarity_join(spark, folder: str) -> DataFrame:
