@@ -93,6 +93,7 @@ def _frequencies(docs: DataFrame, size: int) -> DataFrame:
                 yield pack((bucket % np.uint64(count))[side], count, docs=ids[side], keys=found[side], weights=weight[side])
 
     def answer(batches):
+        pa.default_memory_pool().release_unused()
         got = unpack(batches, docs=np.int64, keys=np.uint64, weights=np.int32)
         told = got["weights"] == 0
         keys, weights = got["keys"][~told], got["weights"][~told]
@@ -302,6 +303,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
                 now = tuple(key[a])
         if held:
             yield from linked(pa.Table.from_batches(held))
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
 
     together = placed.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "id")
     return together.mapInArrow(compare, "a long, b long, n long")
