@@ -176,7 +176,7 @@ def _each_text(docs: DataFrame, id: str, text: str, tokenizer: str | None, work,
     def run(batches):
         coder = encoder(shared.value)
         for batch in batches:
-            for part in slices(batch, limit=4 << 20):
+            for part in slices(batch):
                 yield pa.RecordBatch.from_pydict({"id": part.column("id"), **work(coder, coder.encode(part))})
 
     docs = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
