@@ -58,8 +58,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, id: str, text: str, item: str,
     sketches = items.select("item", F.explode("sketch").alias("shingle"))
     inside = docs.select("key", _words(F.col("text")).alias("words")).select("key", F.explode(present(F.col("words"))).alias("shingle"))
     found = inside.join(bounded(sketches), "shingle").select("key", "item").distinct()
-    candidates = bounded(found.join(bounded(items.select("item", "shingles")), "item"))
-    suspects = (docs.join(candidates, "key").select("key", "item", "shingles", _words(F.col("text")).alias("words"))
+    # Candidates grow with the documents, so they carry the item's name only; its shingles come from the small table of items.
+    suspects = (docs.join(bounded(found), "key").join(bounded(items.select("item", "shingles")), "item")
+                .select("key", "item", "shingles", _words(F.col("text")).alias("words"))
                 .select("key", "item", "shingles", present(F.col("words")).alias("present")))
     overlap = F.size(F.array_intersect("shingles", "present"))
     # The condition comes after the grouping: before it, Spark would split the text anew for every word.
