@@ -41,6 +41,7 @@ SERVICE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)?", 20),
 )
 RULES = BASE_RULES + SERVICE_RULES
+RUN = 128  # matches that are added up at a time
 
 
 def trigram_query(pattern: str) -> set[frozenset[str]]:
@@ -104,6 +105,14 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             .where("found = whole").groupBy("key").agg(F.collect_set("kind").alias("rules")))
 
 
+def _runs(items: Column) -> Column:
+    """The items, in order, in arrays of at most RUN. What is added up within a run stays short, however many items a text has."""
+    def cut(all: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(all) / RUN).cast("int")), lambda n: F.slice(all, n * RUN + 1, RUN))
+
+    return F.transform(F.array(items), cut)[0]  # so that the items are computed once
+
+
 def _spans(text: Column, rule: Rule, place: int) -> Column:
     """(start, place, end, kind) of the rule's matches, leftmost first, in characters from 0."""
     whole, value = (F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(g)) for g in (0, rule.group))
@@ -117,8 +126,12 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
         long = F.char_length(item["value"]) >= rule.least
         return F.struct(end.alias("at"), F.when(long, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
+    def add_run(state: Column, run: Column) -> Column:
+        return F.aggregate(run, F.struct(state["at"].alias("at"), none.alias("spans")), add,
+                           lambda s: F.struct(s["at"].alias("at"), F.concat(state["spans"], s["spans"]).alias("spans")))
+
     items = F.arrays_zip(whole.alias("whole"), value.alias("value"), F.slice(between, 1, F.size(whole)).alias("between"))
-    found = F.aggregate(items, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    found = F.aggregate(_runs(items), F.struct(F.lit(0).alias("at"), none.alias("spans")), add_run, lambda s: s["spans"])
     return F.when(text.rlike(_long_enough(rule)), found).otherwise(none)
 
 
@@ -160,11 +173,18 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with `mark` in place of every span; overlapping spans become one mark."""
     def cut(state: Column, span: Column) -> Column:
         apart = span["start"] >= state["at"]
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.when(apart, kept).otherwise(state["out"]).alias("out"))
+        before = F.substring(state["part"], state["at"] - state["first"] + 1, span["start"] - state["at"])
+        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), state["first"].alias("first"), state["part"].alias("part"),
+                        F.when(apart, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
+
+    def cut_run(state: Column, run: Column) -> Column:
+        # Only the part of the text that the run covers is looked at for each of its spans.
+        part = F.substring(text, state["at"] + 1, F.array_max(F.transform(run, lambda s: s["end"])) - state["at"])
+        start = F.struct(state["at"].alias("at"), state["at"].alias("first"), F.coalesce(part, F.lit("")).alias("part"), F.lit("").alias("out"))
+        return F.aggregate(run, start, cut, lambda s: F.struct(s["at"].alias("at"), F.concat(state["out"], s["out"]).alias("out")))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    done = F.aggregate(_runs(spans), start, cut_run, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
