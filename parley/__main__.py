@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from parley import schemas
-from parley.plans import incremental
+from parley.plans import incremental, table_exports
 from parley.session import build_session
 from parley.sources import logfiles
 from parley.sources.store import Store
@@ -34,10 +34,13 @@ from parley.streaming import ingest
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parley", description=__doc__.split("\n\n")[0])
     modes = parser.add_subparsers(dest="mode", required=True)
-    for mode in ("load", "analyze", "load-and-analyze", "stream", "undo"):
+    for mode in ("load", "analyze", "load-and-analyze", "stream", "undo", "import"):
         sub = modes.add_parser(mode)
         sub.add_argument("--store", required=True, help="root folder of the event store")
-        if mode not in ("analyze", "undo"):
+        if mode == "import":
+            sub.add_argument("--exports", required=True, help="folder with messages.csv, statuses.csv and chats.csv")
+            sub.add_argument("--zone", required=True, help="time zone of the exported times, such as Europe/Berlin")
+        elif mode not in ("analyze", "undo"):
             source = sub.add_mutually_exclusive_group(required=True)
             source.add_argument("--registry", help="Parquet registry of landed files")
             if mode != "stream":
@@ -84,6 +87,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"loaded as load {load_id}", file=sys.stderr)
     if args.mode in ("analyze", "load-and-analyze"):
         incremental.write_report(incremental.store_summary(store), args.report)
+    if args.mode == "import":
+        table_exports.import_export(store, args.exports, args.zone)
     if args.mode == "undo":
         print(f"took back load {incremental.undo_last_load(store)}", file=sys.stderr)
     if args.mode == "stream":
