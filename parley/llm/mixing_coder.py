@@ -1,72 +1,98 @@
-"""Lossless coding of token ids by an adaptive range coder.
+"""Lossless coding of token ids by an adaptive, context-mixing range coder.
+
+Three predictions are made for every id: how often each id came so far, which
+id last followed the one before, and which last followed the two before. Their
+weighted sum is one distribution, by which the id is coded. The weights are
+learned, apart for each degree of trust in the two guesses: each prediction
+gains by its share of the chance that the right id was given.
 
 The ids of a block are cut into lanes of equal length that advance together,
-step by step, and share one model that starts afresh with every block. For each
-id, the model guesses once from the two ids before it and once from the one
-before it. The coder first states which guess is right, with odds learned for
-how well these guesses have done, and codes the id by its frequency so far if
-neither is.
+step by step, and share one model that starts afresh with every block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-_CONTEXTS = 1 << 18
 LANES = 4096
-
-
-def _narrow(low, size, lanes, emit) -> None:
-    """Shift settled 16-bit words out of the lanes' intervals, until each is wide enough for the next step."""
-    while len(lanes):
-        a, b = low[lanes], size[lanes]
-        settled = (a ^ (a + b)) < _TOP
-        tight = ~settled & (b < _BOTTOM)
-        move = settled | tight
-        lanes, a = lanes[move], a[move]
-        if not len(lanes):
-            return
-        b = np.where(tight[move], (np.uint64(0) - a) & (_BOTTOM - np.uint64(1)), b[move])
-        emit(lanes, a >> np.uint64(48))
-        low[lanes], size[lanes] = a << np.uint64(16), b << np.uint64(16)
+_CONTEXTS = 1 << 18
+_HALF, _LOW = np.uint64(32), np.uint64((1 << 32) - 1)
+_WHOLE = np.iinfo(np.uint64).max
+_MOST = 1 << 24  # counts of ids are halved beyond this sum, so that every id keeps a part of the narrowest interval
 
 
 class _Model:
-    """Guesses and frequencies, learned from the ids coded so far."""
+    """The mixed predictions, learned from the ids coded so far."""
 
     def __init__(self, vocabulary: int, lanes: int):
         self.often = np.ones(vocabulary, np.int64)
         self.fresh: list[np.ndarray] = []  # ids that `often` doesn't count yet
         self.guess = [np.zeros(vocabulary, np.int64), np.zeros(_CONTEXTS, np.int64)]  # 4 * guess + how far it is trusted
-        self.flags = np.tile(np.array([1, 1, 2], np.int64), (16, 1))
+        self.gains = np.full((16, 3), 16, np.int64)
         self.last, self.before, self.step = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64), 0
 
-    def look(self):
-        """Prepare a step; returns the cumulative odds of the three cases for each lane."""
+    def predict(self, size: np.ndarray) -> None:
+        """Share out intervals of these sizes: a unit per count of an id, and an extra part for each guess."""
         if self.step % 8 == 0:
             if self.fresh:
                 self.often += 16 * np.bincount(np.concatenate(self.fresh), minlength=len(self.often))
                 self.fresh = []
+            while self.often.sum() > max(_MOST, 2 * len(self.often)):
+                self.often = (self.often + 1) >> 1
             self.edges = np.concatenate([[0], np.cumsum(self.often)]).astype(np.uint64)
         self.place = [self.last, (self.last * 0x9E3779B1 ^ self.before * 0x85EBCA6B) >> 7 & (_CONTEXTS - 1)]
         one, two = (guess[place] for guess, place in zip(self.guess, self.place))
-        self.one, self.two, self.sure = one >> 2, two >> 2, [one & 3, two & 3]
-        self.kind = self.sure[1] * 4 + self.sure[0]
-        return np.concatenate([np.zeros((16, 1), np.int64), np.cumsum(self.flags, 1)], 1).astype(np.uint64)[self.kind]
+        self.one, self.two, self.trust = one >> 2, two >> 2, (one & 3, two & 3)
+        self.kind = self.trust[1] * 4 + self.trust[0]
+        weights = 3968 * self.gains // self.gains.sum(1, keepdims=True)
+        weights[:, 0] = 4096 - weights[:, 1] - weights[:, 2]
+        part, (common, first, second) = size >> np.uint64(12), weights.T.astype(np.uint64)
+        self.unit = part * common[self.kind] // self.edges[-1]
+        self.extra = part * first[self.kind], part * second[self.kind]
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(start, size) of the part of each id; learns that these ids came."""
+        left = self.edges[ids]
+        start, size = self.unit * left, self.unit * (self.edges[ids + 1] - left)
+        shares = []
+        for guess, extra in zip((self.one, self.two), self.extra):
+            start += extra * (guess < ids)
+            shares.append(extra * (guess == ids))
+            size += shares[-1]
+        sixteenth = (size >> np.uint64(4)) + np.uint64(1)
+        gains = [(share // sixteenth).astype(np.int64) for share in shares]
+        for column, gain in enumerate((15 - gains[0] - gains[1], *gains)):
+            self.gains[:, column] += np.bincount(self.kind, gain, 16).astype(np.int64)
+        for guess, place, had, trust in zip(self.guess, self.place, (self.one, self.two), self.trust):
+            right = had == ids
+            kept = np.where(right | (trust > 1), had, ids)
+            guess[place] = kept * 4 + np.maximum(np.minimum(trust + 2 * right - 1, 3), 1)  # of lanes in one context, the last counts
+        self.fresh.append(ids)
+        self.before, self.last, self.step = self.last, ids, self.step + 1
+        return start, size
 
-    def case(self, ids: np.ndarray) -> np.ndarray:
-        return np.where((ids == self.two) & (self.kind >= 4), 0, np.where((ids == self.one) & (self.kind % 4 > 0), 1, 2))
+    def find(self, point: np.ndarray) -> np.ndarray:
+        """The id in whose part each point lies."""
+        swap = self.one > self.two
+        lower, upper = np.where(swap, self.two, self.one), np.where(swap, self.one, self.two)
+        extra = np.where(swap, self.extra[1], self.extra[0]), np.where(swap, self.extra[0], self.extra[1])
+        for guess, more in zip((lower, upper), extra):  # take the extra parts out; a guess's own lies at the end of its units
+            end = self.unit * self.edges[guess + 1]
+            point = np.where(point < end, point, np.where(point - end < more, end - np.uint64(1), point - more))
+        return np.searchsorted(self.edges, point // self.unit, side="right") - 1
 
-    def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
-        self.flags += np.bincount(self.kind * 3 + case, minlength=48).reshape(16, 3)
-        self.fresh.append(ids)
-        for guess, place, had, sure in zip(self.guess, self.place, (self.one, self.two), self.sure):
-            right = had == ids
-            kept = np.where(right | (sure > 1), had, ids)
-            guess[place] = kept * 4 + np.maximum(np.minimum(sure + 2 * right - 1, 3), 1)  # of lanes in one context, the last counts
-        self.before, self.last = self.last, ids
-        self.step += 1
+
+def _shift(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Widen narrow intervals by 32 bits; returns their lanes and the bits that leave.
+
+    An interval across a multiple of 2**32 is cut there, so that no later step can change these bits.
+    """
+    lanes = np.flatnonzero(size <= _LOW)
+    ends = low[lanes]
+    rest = ends & _LOW
+    size[lanes] = np.minimum(size[lanes], _LOW + np.uint64(1) - rest) << _HALF
+    low[lanes] = rest << _HALF
+    return lanes, ends >> _HALF
 
 
 def shape(count: int) -> tuple[int, int]:
@@ -76,70 +102,42 @@ def shape(count: int) -> tuple[int, int]:
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """(length of each lane's code, all codes), in 16-bit words."""
+    """(length of each lane's code, all codes), in 32-bit words."""
     lanes, steps = shape(len(ids))
     grid = np.zeros(lanes * steps, np.int64)
     grid[: len(ids)] = ids
-    grid, every = np.ascontiguousarray(grid.reshape(lanes, steps).T), np.arange(lanes)
-    low, size = np.zeros(lanes, np.uint64), np.full(lanes, np.iinfo(np.uint64).max, np.uint64)
-    out, used = np.zeros((lanes, 4 * steps + 8), np.uint16), np.zeros(lanes, np.int64)
-    model = _Model(vocabulary, lanes)
-
-    def emit(which, words):
-        out[which, used[which]] = words
-        used[which] += 1
-
-    def code(which, start, end, total):
-        unit = size[which] // total
-        low[which] += unit * start
-        size[which] = unit * (end - start)
-        _narrow(low, size, which, emit)
-
-    for now in grid:
-        odds = model.look()
-        case = model.case(now)
-        code(every, odds[every, case], odds[every, case + 1], odds[:, 3])
-        rest = np.flatnonzero(case == 2)
-        code(rest, model.edges[now[rest]], model.edges[now[rest] + 1], model.edges[-1])
-        model.learn(now, case)
-    for _ in range(4):
-        emit(every, low >> np.uint64(48))
-        low <<= np.uint64(16)
-    return used.astype(np.uint32), out[np.arange(out.shape[1]) < used[:, None]]
+    low, size, model = np.zeros(lanes, np.uint64), np.full(lanes, _WHOLE), _Model(vocabulary, lanes)
+    out = []
+    for now in np.ascontiguousarray(grid.reshape(lanes, steps).T):
+        model.predict(size)
+        start, size = model.interval(now)
+        low += start
+        out.append(_shift(low, size))
+    out.append((np.arange(lanes), (low + _LOW) >> _HALF))  # every interval holds a multiple of 2**32
+    lane, words = (np.concatenate(x) for x in zip(*out))
+    return np.bincount(lane, minlength=lanes).astype(np.uint32), words[np.argsort(lane.astype(np.uint16), kind="stable")].astype(np.uint32)
 
 
 def expand(lengths: np.ndarray, words: np.ndarray, count: int, vocabulary: int) -> np.ndarray:
     """The ids that `compress` was given."""
     lanes, steps = shape(count)
-    every, at = np.arange(lanes), np.concatenate([[0], np.cumsum(lengths.astype(np.int64))[:-1]])
-    words = np.append(words, np.zeros(8, np.uint16)).astype(np.uint64)
-    low, size, value = np.zeros(lanes, np.uint64), np.full(lanes, np.iinfo(np.uint64).max, np.uint64), np.zeros(lanes, np.uint64)
-    model, grid = _Model(vocabulary, lanes), np.zeros((steps, lanes), np.int64)
+    ends = np.cumsum(lengths.astype(np.int64))
+    at, words = ends - lengths, np.append(words, np.uint32(0)).astype(np.uint64)
 
-    def take(which, _=None):
-        value[which] = value[which] << np.uint64(16) | words[at[which]]
+    def take(which):
+        found = words[np.where(at[which] < ends[which], at[which], -1)]  # a lane's code goes on with zeros
         at[which] += 1
+        return found
 
-    def target(which, total):
-        unit = size[which] // total
-        return unit, np.minimum((value[which] - low[which]) // unit, total - np.uint64(1))
-
-    def code(which, unit, start, end):
-        low[which] += unit * start
-        size[which] = unit * (end - start)
-        _narrow(low, size, which, take)
-
-    for _ in range(4):
-        take(every)
+    low, size, model = np.zeros(lanes, np.uint64), np.full(lanes, _WHOLE), _Model(vocabulary, lanes)
+    value = take(slice(None)) << _HALF
+    value |= take(slice(None))
+    grid = np.zeros((steps, lanes), np.int64)
     for step in range(steps):
-        odds = model.look()
-        unit, point = target(every, odds[:, 3])
-        case = (point >= odds[:, 1]).astype(np.int64) + (point >= odds[:, 2])
-        code(every, unit, odds[every, case], odds[every, case + 1])
-        now, rest = np.where(case == 0, model.two, model.one), np.flatnonzero(case == 2)
-        unit, point = target(rest, model.edges[-1])
-        now[rest] = np.searchsorted(model.edges, point, side="right") - 1
-        code(rest, unit, model.edges[now[rest]], model.edges[now[rest] + 1])
-        grid[step] = now
-        model.learn(now, case)
+        model.predict(size)
+        grid[step] = model.find(value - low)
+        start, size = model.interval(grid[step])
+        low += start
+        which, _ = _shift(low, size)
+        value[which] = value[which] << _HALF | take(which)
     return grid.T.ravel()[:count]

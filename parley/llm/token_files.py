@@ -30,8 +30,10 @@ from parley.llm.words import BYTE_CODES, find_words, range_hashes, slices, text_
 from parley.operators.joins import materialize_table
 from parley.session import work_dir
 
-MAGIC = 0x314B4F54
+MAGIC = 0x324B4F54
+WORDS_AT_ONCE = 10_000
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this many ids
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # White space beyond ASCII, in UTF-8.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -49,28 +51,61 @@ class KnownWords:
 
     def __init__(self, tokenizer: Tokenizer, limit: int = 1 << 20):
         self.tokenizer, self.limit = tokenizer, limit
+        plain, every = tokenizer.get_vocab(with_added_tokens=False), tokenizer.get_vocab(with_added_tokens=True)
+        self.width = np.zeros(max(every.values()) + 1, np.int64)  # bytes of text that a token stands for
+        for token, id in every.items():
+            self.width[id] = len(token) if token in plain else len(token.encode())
         self.clear()
 
     def clear(self) -> None:
         self.names, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes, and which word each is
         self.offsets, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def find(self, names: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Which word each of the sorted `names` is; the word names[k] is raw[start[k]:end[k]]."""
+    def _encode_alone(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids, all ids) of the words data[start[k]:end[k]]."""
+        words = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist())]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([len(x) for x in found], np.int64), np.array(list(chain.from_iterable(found)), np.uint32)
+
+    def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the words data[start[k]:end[k]], which are encoded as one text.
+
+        The tokens' widths show where each word ends. If a token reaches from
+        one word into the next, the words are encoded one by one instead.
+        """
+        text, ends = data[ranges(start, end)].tobytes(), np.cumsum(end - start)
+        ids = np.array(self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, np.uint32)
+        reached = np.cumsum(self.width[ids])
+        last = np.searchsorted(reached, ends)
+        if len(ids) and reached[-1] == ends[-1] and (reached[last] == ends).all():
+            return np.diff(last + 1, prepend=0), ids
+        return self._encode_alone(data, start, end)
+
+    def find(self, names: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Which word each of the sorted `names` is; the word names[k] is data[start[k]:end[k]]."""
         if len(self.names) > self.limit:
             self.clear()
         at = np.searchsorted(self.names, names)
         new = np.append(self.names, np.uint64(0))[at] != names
         new |= at == len(self.names)
-        spans, sizes, ids = list(zip(start[new].tolist(), end[new].tolist())), [self.offsets], [self.ids]
-        for k in range(0, len(spans), 10_000):  # the library's results are large; only the ids are kept
-            words = [raw[a:b].decode("utf-8", "replace") for a, b in spans[k : k + 10_000]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            sizes.append(sizes[-1][-1] + np.cumsum([len(x) for x in found]))
-            ids.append(np.array(list(chain.from_iterable(found)), np.uint32))
+        fresh = np.flatnonzero(new)
+        # Words after white space can stand in one text. Others would run into their neighbours.
+        edge = np.append(data, np.uint8(0))
+        apart = ((start == end) | ~SPACE[edge[start]] | SPACE[edge[end - 1]])[fresh]
+        fresh = np.concatenate([fresh[apart], fresh[~apart]])
+        sizes, ids = [], [self.ids]
+        for few, encode in ((fresh[: apart.sum()], self._encode_alone), (fresh[apart.sum() :], self._encode)):
+            for k in range(0, len(few), WORDS_AT_ONCE):  # the library's results are large; only the ids are kept
+                part = few[k : k + WORDS_AT_ONCE]
+                size, found = encode(data, start[part], end[part])
+                sizes.append(size)
+                ids.append(found)
         known = len(self.offsets) - 1
-        self.offsets, self.ids = np.concatenate(sizes), np.concatenate(ids)
-        self.places = np.insert(self.places, at[new], np.arange(known, known + len(spans)))
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))])
+        self.ids = np.concatenate(ids)
+        place = np.empty(len(names), np.int64)
+        place[fresh] = np.arange(known, known + len(fresh))
+        self.places = np.insert(self.places, at[new], place[new])
         self.names = np.insert(self.names, at[new], names[new])
         return self.places[np.searchsorted(self.names, names)]
 
@@ -98,7 +133,7 @@ def tokenize(known: KnownWords, texts: pa.Array) -> list[np.ndarray]:
     order, first = groups(names)
     at, raw = order[first], words.data.tobytes()
     chunk = np.empty(len(start), np.int64)
-    chunk[order] = known.find(names[at], raw, start[at], end[at])[np.cumsum(first) - 1]
+    chunk[order] = known.find(names[at], words.data, start[at], end[at])[np.cumsum(first) - 1]
     offsets, ids = known.offsets, known.ids
     flat = ids[ranges(offsets[chunk], offsets[chunk + 1])]
     size = np.concatenate([[0], np.cumsum(offsets[chunk + 1] - offsets[chunk])])[chunks]
@@ -114,7 +149,7 @@ def pack_block(docs: list[int], texts: list[np.ndarray]) -> bytes:
     vocabulary = int(ids.max(initial=0)) + 1
     lengths, words = compress(ids, vocabulary)
     body = struct.pack("<5q", len(docs), len(ids), vocabulary, len(lengths), len(words)) + b"".join(
-        x.tobytes() for x in (np.array(docs, "<i8"), np.array([len(t) for t in texts], "<i8"), lengths.astype("<u4"), words.astype("<u2")))
+        x.tobytes() for x in (np.array(docs, "<i8"), np.array([len(t) for t in texts], "<i8"), lengths.astype("<u4"), words.astype("<u4")))
     return struct.pack("<IQI", MAGIC, len(body), zlib.crc32(body)) + body
 
 
@@ -127,7 +162,7 @@ def read_blocks(source) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             raise ValueError("a block is damaged")
         docs, ids, vocabulary, lanes, words = struct.unpack_from("<5q", body)
         parts, at = [], 40
-        for kind, count in (("<i8", docs), ("<i8", docs), ("<u4", lanes), ("<u2", words)):
+        for kind, count in (("<i8", docs), ("<i8", docs), ("<u4", lanes), ("<u4", words)):
             parts.append(np.frombuffer(body, kind, count, at))
             at += parts[-1].nbytes
         yield parts[0], parts[1], expand(parts[2], parts[3], ids, vocabulary)
