@@ -3,9 +3,9 @@
 Fixed limits on symbols, repeated lines or repeated phrases suit one kind of
 text and cut into another. Here each limit follows from the documents
 themselves: quantile sketches of every measure are built per language and
-source, and a document fails if a measure lies far above the upper quartile.
-The sketches merge, so a source with few documents is judged by the sketch of
-its whole language.
+source, and a limit lies as far above the sketch's upper quantile as a multiple
+of its spread. The sketches merge, so that every source's limits are drawn
+towards those of its whole language, the more so the fewer documents it has.
 """
 
 from __future__ import annotations
@@ -18,17 +18,13 @@ from pyspark.sql import functions as F
 from parley.llm.words import BYTE_CODES, find_words, map_slices, mix, per_text, range_hashes, text_bytes
 from parley.operators.joins import materialize_table
 
-# Documents a source needs in a language for limits of its own.
-ENOUGH = 200
-# A measure's limit lies this many quartile distances above its upper quartile.
-REACH = 4.0
-# Measures, and the least quartile distance each is taken to have, so that groups of nearly equal texts have room.
-MEASURES = {
-    "symbols": ("n_symbols / n_words", 0.05),
-    "repeats": ("n_repeat_words / n_words", 0.05),
-    "lines": ("n_dup_lines / n_words", 0.02),
-    "length": ("word_chars / n_words", 1.0),
-}
+# A source with this many documents in a language weighs as much in its limits as the whole language does.
+EVEN = 200
+# A limit lies this many times the spread above the upper quantile.
+REACH = 8.0
+LOWER = 0.1
+# Measures: what is counted, and the upper quantile. Some repetition is normal in far more texts than many symbols are.
+MEASURES = {"symbols": ("n_symbols", 0.8), "repeats": ("n_repeat_words", 0.9), "lines": ("n_dup_lines", 0.9), "length": ("word_chars", 0.8)}
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -78,15 +74,17 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _limits(measured: DataFrame) -> DataFrame:
-    """Per language and source, the highest value that each measure may have."""
+    """Per language and source, the highest rate per word that each measure may have."""
+    # One is added to each count, or the rates of most texts would be 0 and tell nothing of their lengths.
     sketches = measured.where("not base_failed").groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in MEASURES))
+        F.count("*").alias("n"), *(F.expr(f"kll_sketch_agg_double(({c} + 1D) / (n_words + 1D))").alias(m) for m, (c, _) in MEASURES.items()))
     by_language = sketches.groupBy("lang").agg(*(F.expr(f"kll_merge_agg_double({m})").alias(f"all_{m}") for m in MEASURES))
     both = sketches.alias("s").join(by_language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
     out = ["s.lang lang", "source"]
-    for m, (_, least) in MEASURES.items():
-        low, high = (f"kll_sketch_get_quantile_double(if(n < {ENOUGH}, all_{m}, {m}), {q}D)" for q in (0.25, 0.75))
-        out.append(f"{high} + {REACH} * greatest({high} - {low}, {least}) max_{m}")
+    for m, (_, upper) in MEASURES.items():
+        own, all_ = (f"({1 + REACH} * kll_sketch_get_quantile_double({x}, {upper}D) - {REACH} * kll_sketch_get_quantile_double({x}, {LOWER}D))"
+                     for x in (m, f"all_{m}"))
+        out.append(f"(n * {own} + {EVEN} * {all_}) / (n + {EVEN}) max_{m}")
     return both.selectExpr(*out)
 
 
@@ -94,8 +92,10 @@ def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
     """Per row of `docs`: its id, counts, base_failed, and `kept`, false if it fails.
 
     base_failed marks texts of under 50 words and those of which more than half
-    are repeated three-word runs; they fail, and don't shape the limits. A null
-    text counts as empty. Null languages or sources form groups like any other.
+    are repeated three-word runs; they fail, and don't shape the limits. Others
+    fail if a count is higher than chance allows at the limit's rate, so that
+    one symbol in a short text is no fault. A null text counts as empty. Null
+    languages or sources form groups like any other.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"),
                        F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"))
@@ -107,9 +107,8 @@ def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
     kind = docs.schema["id"].dataType.simpleString()
     counted = map_slices(docs, count, f"id {kind}, lang string, source string, {COUNTS}")
     measured = materialize_table(counted.selectExpr(
-        "*", "n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed",
-        *(f"cast(coalesce(try_divide({a}, {b}), 0) as double) {m}" for m, (x, _) in MEASURES.items() for a, b in [x.split(" / ")])), "text-counts")
-    fits = F.expr(" and ".join(f"{m} <= max_{m}" for m in MEASURES))
+        "*", "n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed"), "text-counts")
+    fits = F.expr(" and ".join(f"{c} <= max_{m} * n_words + 3 * sqrt(max_{m} * n_words + 1)" for m, (c, _) in MEASURES.items()))
     m, k = measured.alias("m"), _limits(measured).alias("k")
     same = F.col("m.lang").eqNullSafe(F.col("k.lang")) & F.col("m.source").eqNullSafe(F.col("k.source"))
     return m.join(k, same, "left").select(
