@@ -21,6 +21,7 @@ from parley.operators import metrics, validate
 from parley.operators.joins import materialize, remove_made
 from parley.plans import load as plan
 from parley.plans import site_stats
+from parley.plans.erasure import complete_erasure
 from parley.sources import logfiles
 from parley.sources.key_index import SENDERS, extend_indexes
 from parley.sources.landing import waiting_lines
@@ -68,6 +69,7 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
     the name of each step and the load number once the step's rows are durably
     written (for progress reporting).
     """
+    complete_erasure(store)
     n = load_id if load_id is not None else next_load_id(store, log_files)
 
     def step(name: str) -> None:

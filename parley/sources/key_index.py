@@ -49,8 +49,9 @@ def _buckets(store: Store) -> int:
 
 
 def _path(store: Store, index: KeyIndex) -> str:
-    """The index's folder; another number of buckets makes another index."""
-    return f"{store.root}/_keys/{index.name}-{_buckets(store)}"
+    """The index's folder; another number of buckets makes another index, and each erasure another one of senders."""
+    erasures = len(store.erasures()) if index == SENDERS else 0
+    return f"{store.root}/_keys/{index.name}-{_buckets(store)}" + (f"-{erasures}" if erasures else "")
 
 
 def _table(store: Store, index: KeyIndex) -> str:
@@ -106,3 +107,11 @@ def extend_indexes(store: Store) -> None:
         table = _table(store, index)
         store.spark.sql(f"insert overwrite table {table} partition (segment = '{name}') select * from {{keys}}", keys=keys)
         store.finish(f"{_path(store, index)}-finished", name)
+
+
+def clear_senders(store: Store) -> None:
+    """Empty all indexes of senders from before the latest erasure, which nobody reads any more."""
+    folder = f"{store.root}/_keys"
+    for name in store.finished(folder):
+        if name.startswith(f"{SENDERS.name}-") and not name.endswith("-finished"):
+            store.spark.createDataFrame([], "kind string").write.mode("overwrite").parquet(f"{folder}/{name}")

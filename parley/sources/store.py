@@ -12,6 +12,7 @@ Layout under the store's root folder::
     _loads/load_id=N/...                  commit marker, written last
     _undone/N-<mark>                      names a commit that was taken back
     _keys/...                             stored keys by bucket (see parley.sources.key_index)
+    erased/request=N/...                  ids of erased messages (see parley.plans.erasure)
 
 Load N writes each of its partitions in overwrite mode, so a load that stopped
 part way and is run again replaces whatever it wrote before instead of adding to
@@ -278,7 +279,20 @@ class Store:
             unlabeled = messages.filter(recent).join(labeled, "system_id", "left_anti")
         return StoreState(messages=messages, statuses=self.read("statuses", last), chats=chats,
                           last_load_id=last, unlabeled=unlabeled,
-                          keys=lambda index, kind: key_index.stored_keys(self, index, kind, last))
+                          keys=lambda index, kind: self._taken_keys(index, kind, last))
+
+    def _taken_keys(self, index: key_index.KeyIndex, kind: str, through: int) -> list[DataFrame]:
+        """The stored keys, and with event ids those of erased messages, which stay taken."""
+        keys = key_index.stored_keys(self, index, kind, through)
+        return [*keys, self.erased_ids()] if index == key_index.EVENT_IDS and kind == "message" and self.erasures() else keys
+
+    def erasures(self) -> list[str]:
+        """The numbers of the erasures so far: 1, 2, 3, ..."""
+        return self.finished(self.table_path("_erasures"))
+
+    def erased_ids(self) -> DataFrame:
+        """system_id of every message that was erased."""
+        return self._read_all("erased", T.StructType([T.StructField("system_id", T.StringType())])).select("system_id")
 
     # -- writing -----------------------------------------------------------
     def write(self, table: str, load_id: int, rows: DataFrame) -> None:
