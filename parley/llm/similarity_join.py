@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from parley.llm.buckets import bucket_count, by_document, groups, meet, pack, unpack, values_of
 from parley.llm.components import components
 from parley.llm.words import find_words, map_slices, mix, slices, text_bytes
-from parley.operators.joins import materialize_table, remove_made
+from parley.operators.joins import bounded, materialize_table, remove_made
 
 # N-grams that more documents than this have are equally common.
 COMMON = 16
@@ -112,7 +112,7 @@ def _frequencies(docs: DataFrame, size: int) -> DataFrame:
     return by_document(meet(asked).mapInArrow(answer, "bucket int, docs binary, keys binary"), "keys", np.uint64)
 
 
-def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _profiles(docs: DataFrame, frequencies: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: n, a digest of its set, the n-grams of its prefix that others may have, and its set if there are any."""
     def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, keys = ngram_sets(batch.column("text"), size)
@@ -142,7 +142,7 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             "id": batch.column("id"), "n": n.astype(np.int64), "digest": digest,
             "prefix": pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[order].view(np.int64))), "ngrams": pa.array(sets, pa.binary())})
 
-    return map_slices(docs.join(_frequencies(docs, size), "id", "left"), profile,
+    return map_slices(docs.join(frequencies, "id", "left"), profile,
                       "id long, n long, digest long, prefix array<long>, ngrams binary")
 
 
@@ -270,7 +270,8 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks")).where("blocks > 1")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("sequence(0, blocks - 1)"))
-    placed = (members.join(sizes, "component", "left").fillna(1, ["blocks"])
+    # Few groups are that large, so the sets are shuffled once only, to where they meet.
+    placed = (members.join(bounded(sizes), "component", "left").fillna(1, ["blocks"])
               .withColumn("block", block).withColumn("other", other)
               .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                       "block", "id", "copies", "ngrams"))
@@ -320,7 +321,10 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
     made: list[str] = []
-    profiles = materialize_table(_profiles(docs, size, percent), "ngram-profiles", made).dropDuplicates(["id"])
+    # Written down, so that what the count shuffled is gone before the texts are.
+    frequencies = materialize_table(_frequencies(docs, size), "ngram-frequencies", counted := [])
+    profiles = materialize_table(_profiles(docs, frequencies, size, percent), "ngram-profiles", made).dropDuplicates(["id"])
+    remove_made(docs.sparkSession, counted)
     # Equal sets count as one document, the one with the smallest id.
     whole = profiles.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     first = profiles.where("size(prefix) > 0").join(whole.select("id", "copies"), "id")
