@@ -41,13 +41,14 @@ def dedup_kind(decoded: DataFrame, kind: str, order: Sequence[str]) -> DataFrame
 
 
 def absent_from(batch: DataFrame, stored_ids: Sequence[DataFrame], key: str = "system_id",
-                *, batch_materialized: bool = False) -> DataFrame:
+                *, batch_materialized: bool = False, at_most: int | None = None) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is in none of the tables ``stored_ids`` (exact comparison).
 
     The batch is usually far smaller than the store, so the stored ids are first
     reduced to those that the batch has (see ``stored_among``), and only these few
     are anti-joined to the batch.  With ``batch_materialized`` the batch is
-    already a checkpoint and is only counted, not copied again.
+    already a checkpoint and is only counted, not copied again.  ``at_most`` is a number
+    of rows that it is known not to exceed, if any.
     """
-    hits = stored_among(batch.select(key), stored_ids, derived=not batch_materialized)
+    hits = stored_among(batch.select(key), stored_ids, derived=not batch_materialized, at_most=at_most)
     return batch.join(hits, key, "left_anti")

@@ -62,26 +62,30 @@ def remove_made(spark, made: list[str]) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
-def stored_among(keys: DataFrame, stored: Sequence[DataFrame], *, derived: bool = True) -> DataFrame:
+def stored_among(keys: DataFrame, stored: Sequence[DataFrame], *, derived: bool = True, at_most: int | None = None) -> DataFrame:
     """Those rows of the tables ``stored`` whose columns equal a row of ``keys``.
 
     Few keys are broadcast, and the stored rows are not moved.  For more, each stored
     table is joined on its own, so one that is bucketed by the keys stays where it is,
     and the keys are what is held in memory, a partition at a time.
     """
-    keys = bounded(keys, derived=derived, beyond="shuffle_hash")
+    keys = bounded(keys, derived=derived, beyond="shuffle_hash", at_most=at_most)
     found = [rows.select(*keys.columns).join(keys, keys.columns, "left_semi") for rows in stored]
     return reduce(DataFrame.union, found)
 
 
-def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True, beyond: str | None = None) -> DataFrame:
+def bounded(df: DataFrame, max_rows: int | None = None, *, derived: bool = True, beyond: str | None = None,
+            at_most: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged, or with the join hint ``beyond``.
 
     With ``derived`` the table is checkpointed first so that counting it does
-    not compute it twice.  Beyond the bound the caller's join stays a shuffle
-    join, with adaptive execution splitting skewed partitions.
+    not compute it twice.  A caller who knows that it has ``at_most`` so many rows
+    spares both where that is few enough.  Beyond the bound the caller's join stays a
+    shuffle join, with adaptive execution splitting skewed partitions.
     """
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
+    if at_most is not None and at_most <= limit:
+        return F.broadcast(df)
     if derived:
         df = materialize(df)
     if df.count() <= limit:

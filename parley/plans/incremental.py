@@ -1,10 +1,10 @@
 """Loading landed log files into the store, one load at a time.
 
 ``load_incremental`` adds every waiting line to the store as load N, where N is
-one more than the greatest load number used so far.  It writes, in order, the
-quarantined lines, the files taken, the new messages and statuses, the sites
-they bring, then the labels computed from the rows just written, and finally
-the commit marker.
+one more than the greatest load number used so far.  It writes the quarantined
+lines, the files taken and the new messages and statuses, then the sites they
+bring and the labels computed from the rows just written, and finally the commit
+marker.
 Each write replaces load N's partition, so running the load again after it
 stopped at any point ends exactly as one uninterrupted load would.
 """
@@ -12,7 +12,9 @@ stopped at any point ends exactly as one uninterrupted load would.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -56,6 +58,16 @@ def next_load_id(store: Store, log_files: DataFrame) -> int:
     return 1 + max(store.last_load_id(), registry)
 
 
+def _write_together(store: Store, load_id: int, step: Callable[[str], None], tables: dict[str, Callable[[], DataFrame]]) -> None:
+    """Write tables that don't need each other at the same time, as each is too small to fill a cluster."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {name: pool.submit(inheritable_thread_target(store.spark)(lambda name=name, rows=rows: store.write(name, load_id, rows())))
+                  for name, rows in tables.items()}
+    for name, write in writes.items():
+        write.result()
+        step(name)
+
+
 def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *,
                      strict: bool = False, load_id: int | None = None, batch: str | None = None,
                      on_step: Callable[[str, int], None] | None = None) -> int:
@@ -92,26 +104,24 @@ def load_incremental(store: Store, log_files: DataFrame, log_lines: DataFrame, *
         if count:
             raise LoadRefused(n, refused, count)
 
-    store.write("quarantine", n, load.rejected())
-    step("quarantine")
-    store.write("files", n, files.withColumn("load_id", F.lit(n).cast("long")))
-    step("files")
-    store.write("messages", n, load.new_messages())
-    step("messages")
-    store.write("statuses", n, load.new_statuses())
-    step("statuses")
+    load.first_events()
+    load.line_count()
+    _write_together(store, n, step, {
+        "quarantine": load.rejected,
+        "files": lambda: files.withColumn("load_id", F.lit(n).cast("long")),
+        "messages": load.new_messages,
+        "statuses": load.new_statuses,
+    })
     # Sites and labels are computed from the rows as written, never from the
     # lazily recomputed anti join (which would find them stored and come out empty).
     written_messages, written_statuses = store.read_load("messages", n), store.read_load("statuses", n)
-    sites = plan.new_sites(state, written_messages, written_statuses, store.known_sites(n - 1))
-    store.write("sites", n, sites.withColumn("load_id", F.lit(n).cast("long")))
-    step("sites")
-    before = store.first_online(n - 1)
-    labels = plan.new_labels(state, written_messages, written_statuses, n, first_online_before=before)
-    store.write("chats", n, labels)
-    step("chats")
+    known, before = store.known_sites(n - 1), store.first_online(n - 1)
+    _write_together(store, n, step, {
+        "sites": lambda: plan.new_sites(state, written_messages, written_statuses, known).withColumn("load_id", F.lit(n).cast("long")),
+        "chats": lambda: plan.new_labels(state, written_messages, written_statuses, n, first_online_before=before),
+    })
     stats = site_stats.load_stats(written_messages, written_statuses, store.read_load("chats", n),
-                                  state.stored_keys(SENDERS, "message"), state.stored_keys(SENDERS, "status"))
+                                  state.stored_keys(SENDERS, "message"), state.stored_keys(SENDERS, "status"), load.line_count())
     store.write("site_stats", n, stats)
     step("site_stats")
     store.commit(n, batch=batch)

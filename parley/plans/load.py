@@ -87,6 +87,13 @@ class LoadPlan:
     _first: DataFrame | None = None
     # Intermediate folders written for this load (removed by the load once committed).
     made: list[str] | None = None
+    _lines: int | None = None
+
+    def line_count(self) -> int:
+        """The number of the load's lines, which bounds that of its events, ids and senders."""
+        if self._lines is None:
+            self._lines = self.judged.count()
+        return self._lines
 
     @property
     def decoded(self) -> DataFrame:
@@ -118,14 +125,14 @@ class LoadPlan:
     def new_messages(self) -> DataFrame:
         """Messages the load adds: system_id, from_id, site_id, timestamp, load_id."""
         fresh = dedup.absent_from(self.first_messages(), self.state.stored_keys(EVENT_IDS, "message"),
-                                  batch_materialized=True)
+                                  batch_materialized=True, at_most=self.line_count())
         return fresh.select("system_id", "from_id", "site_id", "timestamp",
                             F.lit(self.load_id).cast("long").alias("load_id"))
 
     def new_statuses(self) -> DataFrame:
         """Statuses the load adds: system_id, from_id, site_id, status, timestamp, load_id."""
         fresh = dedup.absent_from(self.first_statuses(), self.state.stored_keys(EVENT_IDS, "status"),
-                                  batch_materialized=True)
+                                  batch_materialized=True, at_most=self.line_count())
         return fresh.select("system_id", "from_id", "site_id", "status", "timestamp",
                             F.lit(self.load_id).cast("long").alias("load_id"))
 

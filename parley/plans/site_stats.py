@@ -28,22 +28,23 @@ from parley.operators.joins import stored_among
 COUNT_COLUMNS = ("events", "chats", "emails", "new_operators", "new_visitors")
 
 
-def _new_senders(batch: DataFrame, stored: Sequence[DataFrame], name: str) -> DataFrame:
+def _new_senders(batch: DataFrame, stored: Sequence[DataFrame], name: str, at_most: int | None) -> DataFrame:
     """site_id and the number of (site_id, from_id) pairs of ``batch`` absent from ``stored``.
 
     ``batch`` is a load's rows as written, cheap to read twice, so its pairs are
     counted directly rather than checkpointed before the size check.
     """
     pairs = batch.select("site_id", "from_id").distinct()
-    seen = stored_among(pairs, stored, derived=False)
+    seen = stored_among(pairs, stored, derived=False, at_most=at_most)
     return (pairs.join(seen, ["site_id", "from_id"], "left_anti")
             .groupBy("site_id").agg(F.count(F.lit(1)).alias(name)))
 
 
 def load_stats(messages: DataFrame, statuses: DataFrame, labels: DataFrame,
-               stored_visitors: Sequence[DataFrame], stored_operators: Sequence[DataFrame]) -> DataFrame:
+               stored_visitors: Sequence[DataFrame], stored_operators: Sequence[DataFrame],
+               at_most: int | None = None) -> DataFrame:
     """site_stats rows of one load: the rows it stored (messages, statuses, labels) against the
-    (site_id, from_id) pairs stored before it."""
+    (site_id, from_id) pairs stored before it.  ``at_most`` bounds the number of its events, if known."""
     events = (messages.select("site_id").unionByName(statuses.select("site_id"))
               .groupBy("site_id").agg(F.count(F.lit(1)).alias("events")))
     online = statuses.filter(F.col("status")).groupBy("site_id").agg(F.min("timestamp").alias("first_online"))
@@ -52,8 +53,8 @@ def load_stats(messages: DataFrame, statuses: DataFrame, labels: DataFrame,
         labels.groupBy("site_id").agg(F.count_if(F.col("chat")).alias("chats"),
                                       F.count_if(~F.col("chat")).alias("emails")),
         online,
-        _new_senders(statuses, stored_operators, "new_operators"),
-        _new_senders(messages, stored_visitors, "new_visitors"),
+        _new_senders(statuses, stored_operators, "new_operators", at_most),
+        _new_senders(messages, stored_visitors, "new_visitors", at_most),
     ]
     joined = reduce(lambda a, b: a.join(b, "site_id", "full"), parts)
     return joined.select("site_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)

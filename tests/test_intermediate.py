@@ -5,7 +5,7 @@ import os
 import tempfile
 import time
 
-from parley.operators.joins import materialize_table
+from parley.operators.joins import bounded, materialize_table
 
 
 def _shuffled(spark):
@@ -22,3 +22,10 @@ def test_shuffle_files_go_with_the_write(spark):
         time.sleep(0.2)
     assert not _shuffled(spark) - before
     assert made.count() == 100 and spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_a_known_size_is_not_counted(spark):
+    spark.sparkContext.setJobGroup("known-size", "bounded")
+    bounded(spark.range(10).distinct(), at_most=10)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("known-size")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
