@@ -43,25 +43,32 @@ def plain_json(value: Column) -> Column:
     return F.when(F.contains(value, F.lit("NaN")) | F.contains(value, F.lit("Infinity")), plain).otherwise(value)
 
 
-def parse_object(value: Column) -> Column:
-    """The line's members when it is exactly one JSON object, else null.
-
-    The result is a struct with one variant field per member of EVENT_MEMBERS:
-    SQL null when the key is absent, a variant null when it holds JSON null.
+def parse_marked(value: Column) -> Column:
+    """The line parsed as JSON, for ``only_object``.
 
     ``try_parse_json`` stops after the first JSON value and ignores whatever
     follows, so ``{"a":1}x`` or two objects run together would pass.  The line is
     therefore parsed as the first of two elements of an array, the second being
     the line's MD5.  If anything follows the line's first value, the second
     element is not the digest, and no line can contain its own.  White space
-    around the object is allowed, as in JSON.  Reading the first element as a
-    struct both checks that it is an object and extracts every member in a
-    single traversal.
+    around the object is allowed, as in JSON.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), plain_json(value), F.lit(',"'), F.md5(value), F.lit('"]')))
+
+
+def only_object(marked: Column, value: Column) -> Column:
+    """The line's members when it is exactly one JSON object, else null.
+
+    The result is a struct with one variant field per member of EVENT_MEMBERS:
+    SQL null when the key is absent, a variant null when it holds JSON null.
+
+    ``marked`` is a column that holds ``parse_marked`` of the line.  It is read twice, so it
+    must be computed in a step before, or each line would be parsed twice.  Reading the
+    first element as a struct both checks that it is an object and extracts every member in
+    a single traversal.
     """
-    digest = F.md5(value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), plain_json(value), F.lit(',"'), digest, F.lit('"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == digest
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", _MEMBERS_TYPE))
+    complete = F.try_variant_get(marked, "$[1]", "string") == F.md5(value)
+    return F.when(complete, F.try_variant_get(marked, "$[0]", _MEMBERS_TYPE))
 
 
 def object_member(value: Column, name: str) -> Column:
@@ -105,7 +112,7 @@ def id_text(value: Column, line: Column, name: str) -> Column:
     Reading such a number would lose its text, so the line is read again with all its numbers
     in quotes.  Few lines have such ids, and only these pay for it.
     """
-    written = F.from_json(F.regexp_replace(line, _NUMBER, '"$1"'), f"`{name}` string")[name]
+    written = F.try_variant_get(F.try_parse_json(plain_json(F.regexp_replace(line, _NUMBER, '"$1"'))), f"$.{name}", "string")
     return F.when(is_fraction(json_type(value)), written).otherwise(as_text(value))
 
 

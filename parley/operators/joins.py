@@ -41,19 +41,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize_table(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
+def materialize_table(df: DataFrame, name: str, made: list[str] | None = None, row_group_bytes: int | None = None) -> DataFrame:
     """Write a large intermediate table as Parquet under the shared checkpoint folder and
     read it back: columnar and compressed, it survives executor loss and cuts the lineage.
 
     The shuffle files of the write are deleted when it ends, so those of several such
     tables never lie on disk together.  The new folder's path is appended to ``made`` so
     that the caller can remove it once nothing reads it any more (see ``remove_made``).
+    A file is read by as many tasks as it has row groups, whose size ``row_group_bytes`` sets.
     """
     spark = df.sparkSession
     path, before = work_dir(spark, name), spark.conf.get(_DELETE_SHUFFLED)
     spark.conf.set(_DELETE_SHUFFLED, "true")
     try:
-        df.write.parquet(path)
+        (df.write.option("parquet.block.size", row_group_bytes) if row_group_bytes else df.write).parquet(path)
     finally:
         spark.conf.set(_DELETE_SHUFFLED, before)
     if made is not None:

@@ -53,7 +53,8 @@ def judge(lines: DataFrame, spread: bool = True) -> DataFrame:
     """
     apply_required_conf(lines.sparkSession)
     passthrough = [c for c in lines.columns]
-    parsed = (spread_narrow_input(lines) if spread else lines).withColumn("_ev", E.parse_object(F.col("value")))
+    marked = (spread_narrow_input(lines) if spread else lines).withColumn("_marked", E.parse_marked(F.col("value")))
+    parsed = marked.withColumn("_ev", E.only_object(F.col("_marked"), F.col("value")))
     members = parsed.select(
         *passthrough, "_ev",
         F.col("_ev.type").alias("_type"),

@@ -17,10 +17,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from parley.operators import metrics, validate
-from parley.operators.joins import materialize, remove_made
+from parley.operators.joins import materialize, materialize_table, remove_made
 from parley.plans import load as plan
 from parley.plans import site_stats
 from parley.plans.erasure import complete_erasure
@@ -30,6 +29,8 @@ from parley.sources.landing import waiting_lines
 from parley.sources.store import Store
 
 REFUSED_REASONS = ("malformed", "bad_value")
+# Decompressed lines that are read by one task at a time.
+LINES_BYTES = 16 << 20
 
 
 class LoadRefused(Exception):
@@ -142,11 +143,13 @@ def load_paths(store: Store, paths: Iterable[str | tuple[str, str]], **options)
     """
     taken = store.read("files").agg(F.max("file_id")).first()[0] or 0
     registry = logfiles.register_as(store.spark, paths, taken)
-    lines = logfiles.read_registered(store.spark, registry).persist(StorageLevel.MEMORY_AND_DISK)  # decompressed once
+    made: list[str] = []
     try:
+        # One task decompresses a gzip file, but many judge its lines.
+        lines = materialize_table(logfiles.read_registered(store.spark, registry), "log-lines", made, row_group_bytes=LINES_BYTES)
         return load_incremental(store, registry, lines, **options)
     finally:
-        lines.unpersist()
+        remove_made(store.spark, made)
 
 
 def undo_last_load(store: Store) -> int:

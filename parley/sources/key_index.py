@@ -110,7 +110,8 @@ def extend_indexes(store: Store, added: int) -> None:
         store.unindexed = rows.count()
         if store.unindexed <= max_broadcast_rows(store.spark):
             return  # both lack the same loads
-        keys = rows.distinct().repartition(_buckets(store), *index.keys).select("kind", *index.keys)
+        # An event id is stored once per kind, so only senders repeat.
+        keys = (rows if index == EVENT_IDS else rows.distinct()).repartition(_buckets(store), *index.keys).select("kind", *index.keys)
         table = _table(store, index)
         store.spark.sql(f"insert overwrite table {table} partition (segment = '{name}') select * from {{keys}}", keys=keys)
         store.finish(f"{_path(store, index)}-finished", name)

@@ -6,6 +6,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from parley import jobs, schemas
 from parley.operators import metrics
@@ -346,3 +347,20 @@ def test_load_by_path(spark, scratch):
     assert [r.path.rpartition("/")[2] for r in store.read("files").orderBy("file_id").collect()] == ["b log", "a log"]
     assert incremental.load_paths(store, [os.path.join(scratch, "* log")]) == 2
     assert store.read("messages").count() == 2 and store.read("chats").count() == 2
+
+
+def test_many_tasks_judge_the_lines_of_one_gzip_file(spark, scratch, monkeypatch):
+    """Only decompressing the file takes a single task."""
+    path = os.path.join(scratch, "one log")
+    with gzip.open(path, "wt") as out:
+        out.writelines(event("message", f"m{i}", f"v{i}", "1", i) + "\n" for i in range(5000))  # made up for the test
+    tasks = []
+    monkeypatch.setattr(incremental, "LINES_BYTES", 10_000, raising=False)
+    monkeypatch.setattr(incremental, "load_incremental", lambda store, registry, lines: tasks.extend(
+        lines.groupBy(F.spark_partition_id()).count().collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        incremental.load_paths(Store(spark, os.path.join(scratch, "store")), [path])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 5000

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from parley import jobs
+from parley.operators import validate
 
 PURE_JOBS = [
     "scan_text_log", "scan_gzip_log", "validate_events", "rejected_events", "decode_events", "route_events",
@@ -53,3 +54,8 @@ def test_labeling_does_not_shuffle_messages(spark, data_dir):
 def test_online_filter_pushed_to_scan(spark, data_dir):
     plan = physical_plan(jobs.filter_online_statuses(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,true)]" in plan
+
+
+def test_a_line_is_parsed_once(spark):
+    lines = spark.range(3).selectExpr("1L file_id", "id line_no", "concat('{\"id\":', id, '}') value")
+    assert physical_plan(validate.judge(lines, spread=False)).count("parseJson(concat([") == 1
