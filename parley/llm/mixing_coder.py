@@ -16,8 +16,10 @@ import numpy as np
 
 LANES = 4096
 _CONTEXTS = 1 << 18
+_WORD = np.int32
 _HALF, _LOW = np.uint64(32), np.uint64((1 << 32) - 1)
 _WHOLE = np.iinfo(np.uint64).max
+_POINTS = 1 << 14  # evenly spread over all counts of ids; between most of them lies a single id
 _MOST = 1 << 24  # counts of ids are halved beyond this sum, so that every id keeps a part of the narrowest interval
 
 
@@ -27,7 +29,9 @@ class _Model:
     def __init__(self, vocabulary: int, lanes: int):
         self.often = np.ones(vocabulary, np.int64)
         self.fresh: list[np.ndarray] = []  # ids that `often` doesn't count yet
-        self.guess = [np.zeros(vocabulary, np.int64), np.zeros(_CONTEXTS, np.int64)]  # 4 * guess + how far it is trusted
+        self.kinds: list[np.ndarray] = []  # and what `gains` doesn't hold yet
+        self.won: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        self.guess = [np.zeros(vocabulary, _WORD), np.zeros(_CONTEXTS, _WORD)]  # 4 * guess + how far it is trusted
         self.gains = np.full((16, 3), 16, np.int64)
         self.last, self.before, self.step = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64), 0
 
@@ -36,50 +40,74 @@ class _Model:
         if self.step % 8 == 0:
             if self.fresh:
                 self.often += 16 * np.bincount(np.concatenate(self.fresh), minlength=len(self.often))
+                self._learn_gains()
                 self.fresh = []
             while self.often.sum() > max(_MOST, 2 * len(self.often)):
                 self.often = (self.often + 1) >> 1
             self.edges = np.concatenate([[0], np.cumsum(self.often)]).astype(np.uint64)
+            self.near = None
+            weights = 3968 * self.gains // self.gains.sum(1, keepdims=True)
+            weights[:, 0] = 4096 - weights[:, 1] - weights[:, 2]
+            self.weights = weights.T.astype(np.uint64)
         self.place = [self.last, (self.last * 0x9E3779B1 ^ self.before * 0x85EBCA6B) >> 7 & (_CONTEXTS - 1)]
-        one, two = (guess[place] for guess, place in zip(self.guess, self.place))
+        self.known = one, two = [guess[place] for guess, place in zip(self.guess, self.place)]
         self.one, self.two, self.trust = one >> 2, two >> 2, (one & 3, two & 3)
-        self.kind = self.trust[1] * 4 + self.trust[0]
-        weights = 3968 * self.gains // self.gains.sum(1, keepdims=True)
-        weights[:, 0] = 4096 - weights[:, 1] - weights[:, 2]
-        part, (common, first, second) = size >> np.uint64(12), weights.T.astype(np.uint64)
+        self.kind = (self.trust[1] * 4 + self.trust[0]).astype(np.int64)
+        part, (common, first, second) = size >> np.uint64(12), self.weights
         self.unit = part * common[self.kind] // self.edges[-1]
         self.extra = part * first[self.kind], part * second[self.kind]
 
+    def _learn_gains(self) -> None:
+        first, second = (np.bincount(*map(np.concatenate, zip(*won)), 16).astype(np.int64) for won in self.won)
+        rest = 15 * np.bincount(np.concatenate(self.kinds), minlength=16) - first - second
+        self.gains += np.stack([rest, first, second], axis=1)
+        self.kinds, self.won = [], [[], []]
+
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start, size) of the part of each id; learns that these ids came."""
         left = self.edges[ids]
         start, size = self.unit * left, self.unit * (self.edges[ids + 1] - left)
-        shares = []
-        for guess, extra in zip((self.one, self.two), self.extra):
-            start += extra * (guess < ids)
-            shares.append(extra * (guess == ids))
-            size += shares[-1]
-        sixteenth = (size >> np.uint64(4)) + np.uint64(1)
-        gains = [(share // sixteenth).astype(np.int64) for share in shares]
-        for column, gain in enumerate((15 - gains[0] - gains[1], *gains)):
-            self.gains[:, column] += np.bincount(self.kind, gain, 16).astype(np.int64)
-        for guess, place, had, trust in zip(self.guess, self.place, (self.one, self.two), self.trust):
-            right = had == ids
-            kept = np.where(right | (trust > 1), had, ids)
-            guess[place] = kept * 4 + np.maximum(np.minimum(trust + 2 * right - 1, 3), 1)  # of lanes in one context, the last counts
+        came = ids.astype(_WORD)
+        right = [np.flatnonzero(guess == came) for guess in (self.one, self.two)]
+        for guess, extra, hit in zip((self.one, self.two), self.extra, right):
+            start += extra * (guess < came)
+            size[hit] += extra[hit]
+        self.kinds.append(self.kind)
+        for extra, hit, won in zip(self.extra, right, self.won):  # a wrong guess gains nothing
+            won.append((self.kind[hit], extra[hit] // ((size[hit] >> np.uint64(4)) + np.uint64(1))))
+        newest = came << 2
+        for guess, place, had, trust, hit in zip(self.guess, self.place, self.known, self.trust, right):
+            kept = newest + 1
+            kept += (had - 1 - kept) * (trust > 1)
+            kept[hit] = np.minimum(had[hit] + 1, newest[hit] + 3)
+            guess[place] = kept  # of lanes in one context, the last counts
         self.fresh.append(ids)
         self.before, self.last, self.step = self.last, ids, self.step + 1
         return start, size
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The id in whose part each point lies."""
-        swap = self.one > self.two
-        lower, upper = np.where(swap, self.two, self.one), np.where(swap, self.one, self.two)
-        extra = np.where(swap, self.extra[1], self.extra[0]), np.where(swap, self.extra[0], self.extra[1])
-        for guess, more in zip((lower, upper), extra):  # take the extra parts out; a guess's own lies at the end of its units
-            end = self.unit * self.edges[guess + 1]
-            point = np.where(point < end, point, np.where(point - end < more, end - np.uint64(1), point - more))
-        return np.searchsorted(self.edges, point // self.unit, side="right") - 1
+        # Take the extra parts out. A guess's own lies at the end of its units, that of the first guess before that of the second.
+        first, second = self.extra
+        after = self.one <= self.two
+        out = np.zeros(len(point), np.uint64)
+        for guess, own, before in ((self.one, first, second * ~after), (self.two, second, first * after)):
+            last = self.unit * self.edges[guess + 1] + before - np.uint64(1)
+            out += np.minimum(point - last, own) * (point > last)
+        point = point - out
+        return self._holder(point // self.unit)
+
+    def _holder(self, count: np.ndarray) -> np.ndarray:
+        """The id that each place among all counts belongs to."""
+        if self.near is None:
+            self.width = np.uint64(max(0, int(self.edges[-1]).bit_length() - _POINTS.bit_length() + 1))
+            points = np.arange((int(self.edges[-1]) >> int(self.width)) + 2, dtype=np.uint64) << self.width
+            self.near = np.searchsorted(self.edges, points, side="right") - 1
+        point = (count >> self.width).astype(np.int64)
+        found = self.near[point]
+        unsure = np.flatnonzero(found != self.near[point + 1])
+        found[unsure] = np.searchsorted(self.edges, count[unsure], side="right") - 1
+        return found
 
 
 def _shift(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parley.llm.bpe import ranges, read_definition
-from parley.llm.buckets import groups
 from parley.llm.files import new_name, open_folder
 from parley.llm.mixing_coder import compress, expand
 from parley.llm.words import BYTE_CODES, find_words, range_hashes, slices, text_bytes
 from parley.operators.joins import materialize_table
 from parley.session import work_dir
 
-MAGIC = 0x324B4F54
+MAGIC = 0x334B4F54
 WORDS_AT_ONCE = 10_000
+WORDS_IN_TEXT = 100  # the library takes longer for a word of a long text
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this many ids
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # White space beyond ASCII, in UTF-8.
@@ -58,9 +58,34 @@ class KnownWords:
         self.clear()
 
     def clear(self) -> None:
-        self.names, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes, and which word each is
+        self.names, self.places = np.zeros(1 << 12, np.uint64), np.zeros(1 << 12, np.int32)  # hashes by their last bits (0: free), and which word each is
         self.offsets, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _slots(self, names: np.ndarray) -> np.ndarray:
+        """Where each name lies, or the free slot where it may be put."""
+        last = len(self.names) - 1
+        at = (names & np.uint64(last)).astype(np.int64)
+        there = self.names[at]
+        left = np.flatnonzero((there != names) & (there != 0))
+        while len(left):
+            at[left] = at[left] + 1 & last
+            there = self.names[at[left]]
+            left = left[(there != names[left]) & (there != 0)]
+        return at
+
+    def _put(self, names: np.ndarray, places: np.ndarray) -> None:
+        """Add distinct new names. At least half of all slots stay free."""
+        if 2 * (len(self.offsets) + len(names)) > len(self.names):
+            used = np.flatnonzero(self.names)
+            names, places = np.concatenate([self.names[used], names]), np.concatenate([self.places[used], places])
+            size = 1 << (4 * len(names)).bit_length()
+            self.names, self.places = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+        while len(names):
+            at = self._slots(names)
+            self.names[at], self.places[at] = names, places
+            lost = self.names[at] != names  # another name took the same slot
+            names, places = names[lost], places[lost]
+
     def _encode_alone(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids, all ids) of the words data[start[k]:end[k]]."""
         words = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist())]
@@ -68,13 +93,16 @@ class KnownWords:
         return np.array([len(x) for x in found], np.int64), np.array(list(chain.from_iterable(found)), np.uint32)
 
     def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for the words data[start[k]:end[k]], which are encoded as one text.
+        """The same for the words data[start[k]:end[k]], which are encoded many to a text.
 
         The tokens' widths show where each word ends. If a token reaches from
         one word into the next, the words are encoded one by one instead.
         """
-        text, ends = data[ranges(start, end)].tobytes(), np.cumsum(end - start)
-        ids = np.array(self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, np.uint32)
+        letters, ends = data[ranges(start, end)].tobytes(), np.cumsum(end - start)
+        cuts = [0, *ends[WORDS_IN_TEXT - 1 : -1 : WORDS_IN_TEXT].tolist(), len(letters)]
+        texts = [letters[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(x.ids for x in found)), np.uint32)
         reached = np.cumsum(self.width[ids])
         last = np.searchsorted(reached, ends)
         if len(ids) and reached[-1] == ends[-1] and (reached[last] == ends).all():
@@ -82,13 +110,15 @@ class KnownWords:
         return self._encode_alone(data, start, end)
 
     def find(self, names: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Which word each of the sorted `names` is; the word names[k] is data[start[k]:end[k]]."""
-        if len(self.names) > self.limit:
+        """Which word each of `names` is; the word names[k] is data[start[k]:end[k]]."""
+        if len(self.offsets) > self.limit:
             self.clear()
-        at = np.searchsorted(self.names, names)
-        new = np.append(self.names, np.uint64(0))[at] != names
-        new |= at == len(self.names)
-        fresh = np.flatnonzero(new)
+        names = np.maximum(names, np.uint64(1))
+        at = self._slots(names)
+        new = np.flatnonzero(self.names[at] == 0)
+        if not len(new):
+            return self.places[at]
+        fresh = new[np.unique(names[new], return_index=True)[1]]
         # Words after white space can stand in one text. Others would run into their neighbours.
         edge = np.append(data, np.uint8(0))
         apart = ((start == end) | ~SPACE[edge[start]] | SPACE[edge[end - 1]])[fresh]
@@ -103,11 +133,8 @@ class KnownWords:
         known = len(self.offsets) - 1
         self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))])
         self.ids = np.concatenate(ids)
-        place = np.empty(len(names), np.int64)
-        place[fresh] = np.arange(known, known + len(fresh))
-        self.places = np.insert(self.places, at[new], place[new])
-        self.names = np.insert(self.names, at[new], names[new])
-        return self.places[np.searchsorted(self.names, names)]
+        self._put(names[fresh], np.arange(known, known + len(fresh), dtype=np.int32))
+        return self.places[self._slots(names)]
 
 
 @lru_cache(2)
@@ -130,10 +157,7 @@ def tokenize(known: KnownWords, texts: pa.Array) -> list[np.ndarray]:
     chunks = words.first + np.arange(len(words.first))
     start[chunks[:-1]] = words.offsets[:-1]
     names = range_hashes(BYTE_CODES[words.data], start, end)
-    order, first = groups(names)
-    at, raw = order[first], words.data.tobytes()
-    chunk = np.empty(len(start), np.int64)
-    chunk[order] = known.find(names[at], words.data, start[at], end[at])[np.cumsum(first) - 1]
+    chunk, raw = known.find(names, words.data, start, end), words.data.tobytes()
     offsets, ids = known.offsets, known.ids
     flat = ids[ranges(offsets[chunk], offsets[chunk + 1])]
     size = np.concatenate([[0], np.cumsum(offsets[chunk + 1] - offsets[chunk])])[chunks]
