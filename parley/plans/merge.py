@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from parley import schemas
 from parley.operators.dedup import absent_from
-from parley.operators.joins import remove_made, materialize_table
+from parley.operators.joins import remove_made, materialize_table, run_together
 from parley.plans.rebuild import stats_by_load
+from parley.session import no_rows
 from parley.sources.key_index import EVENT_IDS
 from parley.sources.store import Store
 
@@ -19,9 +20,11 @@ def write_tables(store: Store, tables: dict[str, DataFrame], loads: DataFrame) -
     ``tables`` holds at least messages, statuses and chats.  Sites and site figures follow
     from these.  Nothing of the store is visible before the last write.
     """
-    for name in ("messages", "statuses", "chats", "files", "quarantine"):
-        rows = tables.get(name, store.spark.createDataFrame([], schemas.STORE_TABLES[name]))
+    def write(name: str) -> None:
+        rows = tables[name] if name in tables else no_rows(store.spark, schemas.STORE_TABLES[name])
         _write_by_load(store, name, rows.select(*[f.name for f in schemas.STORE_TABLES[name].fields]))
+
+    run_together(store.spark, [lambda name=name: write(name) for name in ("messages", "statuses", "chats", "files", "quarantine")])
     messages, statuses, chats = (store.read_written(t) for t in ("messages", "statuses", "chats"))
     sites = messages.select("site_id", "load_id").unionByName(statuses.select("site_id", "load_id"))
     _write_by_load(store, "sites", sites.groupBy("site_id").agg(F.min("load_id").alias("load_id")))

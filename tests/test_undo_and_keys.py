@@ -7,7 +7,7 @@ import pytest
 from parley import jobs, schemas
 from parley.operators import dedup
 from parley.plans import incremental
-from parley.sources.key_index import EVENT_IDS, SENDERS
+from parley.sources.key_index import EVENT_IDS, SENDERS, _by_bucket
 from parley.sources.store import Store
 from test_loads import LOAD_A, LOAD_B, Landing, load, report
 
@@ -126,3 +126,12 @@ def test_indexed_store_equals_one_without_index(spark, scratch, request):
     plain = run("plain")
     request.getfixturevalue("few_broadcast")
     assert run("indexed") == plain
+
+
+def test_senders_are_shuffled_once_into_their_buckets(spark):
+    events = [("message", 1, "a"), ("message", 1, "a"), ("status", 1, "a"), ("message", 2, "a"), ("message", None, None), ("message", None, None)]
+    rows = spark.createDataFrame(events, "kind string, site_id long, from_id string")
+    keys = _by_bucket(rows, SENDERS, 3)
+    assert keys._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert keys.rdd.getNumPartitions() == 3
+    assert sorted(map(str, map(tuple, keys.collect()))) == sorted(map(str, set(events)))
